@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.session import workspace
+from cabflow.session import fresh_workspace, workspace
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -32,6 +33,12 @@ class Warehouse:
         self.root = root or workspace(spark, "warehouse", database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
+        """A new, empty namespace in a folder of its own, for one run of a job."""
+        database = f"{_check_name(label)}_{uuid.uuid4().hex[:10]}"
+        return cls(spark, database, fresh_workspace(spark, label))
+
     def qualified(self, name: str) -> str:
         return f"{self.database}.{_check_name(name)}"
 

@@ -6,6 +6,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,3 +43,45 @@ class RawTrips:
             zones=read_table(spark, data_dir, "taxi_zones"),
             payments=read_table(spark, data_dir, "payment_types"),
         )
+
+
+_NUMERIC_RANK = {"tinyint": 1, "smallint": 2, "int": 3, "bigint": 4, "float": 5, "double": 6}
+
+
+def _common_type(types: list[str]) -> str:
+    distinct = sorted(set(types))
+    if len(distinct) == 1:
+        return distinct[0]
+    if all(t in _NUMERIC_RANK for t in distinct):
+        return max(distinct, key=_NUMERIC_RANK.get) if not (
+            "bigint" in distinct and "float" in distinct) else "double"
+    return "string"
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name (case-insensitive), widening drifting types.
+
+    Columns keep the first frame's order, then columns new in later frames.
+    Integer with floating point widens to double; any other disagreement
+    falls back to string. A column a frame lacks reads NULL.
+    """
+    spelled: dict[str, str] = {}
+    types: dict[str, list[str]] = {}
+    for df in frames:
+        for name, dtype in df.dtypes:
+            key = name.lower()
+            spelled.setdefault(key, name)
+            types.setdefault(key, []).append(dtype)
+    common = {k: _common_type(v) for k, v in types.items()}
+    aligned = []
+    for df in frames:
+        own = {n.lower(): n for n in df.columns}
+        cols = []
+        for key, name in spelled.items():
+            value = F.col(own[key]) if key in own else F.lit(None)
+            cols.append(value.cast(common[key]).alias(name))
+        aligned.append(df.select(*cols))
+    out = aligned[0]
+    for df in aligned[1:]:
+        out = out.unionByName(df)
+    return out
