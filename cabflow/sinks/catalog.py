@@ -33,6 +33,10 @@ class Warehouse:
         self.root = root or workspace(spark, "warehouse", database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
+    def bound_to(self, spark: SparkSession) -> "Warehouse":
+        """The same namespace used from another session (a stream's micro-batch session)."""
+        return Warehouse(spark, self.database, self.root)
+
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
         """A new, empty namespace in a folder of its own, for one run of a job."""
@@ -49,6 +53,8 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
+        """The stored table, its file listing refreshed (other sessions may have written it)."""
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
