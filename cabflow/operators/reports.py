@@ -220,12 +220,13 @@ def duplicate_trip_report(unioned: DataFrame) -> DataFrame:
 
 
 def approx_distinct_trips(trips: DataFrame, service: str, prefix: str,
-                          rsd: float = 0.005) -> DataFrame:
+                          rsd: float = 0.008) -> DataFrame:
     """Estimated distinct trip keys per pickup month, with the exact row count.
 
-    HyperLogLog++ at relative standard deviation ``rsd`` (0.005 keeps a 2%
-    error bound at well over 99% confidence); sketches merge map-side, so
-    memory per group is fixed whatever the data size.
+    HyperLogLog++ at relative standard deviation ``rsd``: 0.008 selects
+    2^15 registers (standard error about 0.6%), so a 2% bound holds at
+    more than 3 standard errors, above 99.9% per group. Sketches merge
+    map-side, so memory per group is fixed whatever the data size.
     """
     pickup = f"{prefix}_pickup_datetime"
     key = _tuple(["VendorID", pickup, "PULocationID"])
