@@ -85,3 +85,12 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     for df in aligned[1:]:
         out = out.unionByName(df)
     return out
+
+
+def with_source_file(df: DataFrame, column: str = "filename") -> DataFrame:
+    """Add the base name of the file each row was read from, without a '.gz' suffix.
+
+    Works on any file-based DataFrame (CSV, Parquet, JSON, text) through
+    the hidden ``_metadata`` column.
+    """
+    return df.withColumn(column, F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", ""))
