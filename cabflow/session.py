@@ -59,14 +59,22 @@ def fresh_workspace(spark: SparkSession, label: str) -> str:
     return workspace(spark, "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+_SMALL: dict[tuple[int, int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after proving the side is small.
 
-    Counting a lookup is one cheap job; beyond the bound the plain
-    DataFrame is returned and the optimizer shuffles instead.
+    Counting a lookup is one cheap job, remembered per session and plan
+    (the choice only affects speed, never results); beyond the bound the
+    plain DataFrame is returned and the optimizer shuffles instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SMALL.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL[key] = small
+    return F.broadcast(df) if small else df
 
 
 def ship_package(spark: SparkSession) -> None:
