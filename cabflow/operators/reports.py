@@ -115,6 +115,11 @@ def top_tip_destination(trips: DataFrame, zones: DataFrame, ts: str, origin_id:
     return sums.orderBy(F.col("tips").desc_nulls_last(), F.col("dropoff_zone")).limit(1)
 
 
+def sort_desc(df: DataFrame, measure: str) -> DataFrame:
+    """All rows, largest measure first (NULLs last)."""
+    return df.orderBy(F.col(measure).desc_nulls_last())
+
+
 def top_k(df: DataFrame, measure: str, k: int, tie_break: list[str]) -> DataFrame:
     """The best ``k`` rows by ``measure`` (NULLs last), ranked 1..k.
 

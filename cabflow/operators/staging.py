@@ -151,3 +151,8 @@ def resolve_pickup_time(df: DataFrame) -> str:
         if candidate in by_lower:
             return by_lower[candidate]
     raise ValueError("no pickup-time column (lpep_pickup_datetime or tpep_pickup_datetime)")
+
+
+def filter_in(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows whose column is one of the bound values."""
+    return df.where(F.col(column).isin(values))

@@ -58,13 +58,13 @@ def test_prompts_match_python_substring_search(spark, sf_mid):
 
 
 def test_chunked_question_sets_give_the_same_hits(spark):
-    # made-up texts; a tiny byte bound forces one scan per question chunk
+    # made-up texts; tiny byte bounds force many question chunks and document buckets
     docs = spark.createDataFrame([(1, "abc def"), (2, "xyz abc"), (3, "def"), (4, "")],
                                  "doc_id long, text string")
     qs = spark.createDataFrame([(10, "abc"), (11, "def"), (12, "nope"), (13, "")],
                                "item_id long, text string")
     one = {tuple(r) for r in prompts.substring_hits(qs, docs, 2).collect()}
-    many = {tuple(r) for r in prompts.substring_hits(qs, docs, 2, max_bytes=3).collect()}
+    many = {tuple(r) for r in prompts.substring_hits(qs, docs, 2, max_bytes=3, bucket_bytes=4).collect()}
     assert one == many == {(10, 1), (10, 2), (11, 1), (11, 3), (13, 1), (13, 2)}
 
 
