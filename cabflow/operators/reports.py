@@ -189,19 +189,31 @@ def _tuple(columns: list[str]) -> Column:
 
 
 def trip_key_identities(trips: DataFrame, service: str, prefix: str) -> DataFrame:
-    """Row count and distinct counts of full rows and of the 7-, 5- and 4-field keys."""
-    full = [c for c in trips.columns if c.lower() != "source_file"]
+    """Row count and distinct counts of full rows and of the 7-, 5- and 4-field keys.
+
+    Built as a chain of plain aggregations: distinct full rows first (their
+    multiplicity kept), then distinct 7-field keys over those, and so on,
+    each step smaller than the last. No step copies rows per distinct
+    count, and repeated rows are combined map-side at the first step.
+    """
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
+    full = [c for c in trips.columns if c.lower() != "source_file"]
     key5 = ["VendorID", pickup, dropoff, "PULocationID", "DOLocationID"]
     key7 = key5 + ["fare_amount", "trip_distance"]
     key4 = ["VendorID", pickup, "PULocationID"]
-    return trips.agg(
+    rows = trips.groupBy(*full).agg(F.count(F.lit(1)).alias("_n"))
+    by7 = rows.groupBy(*key7).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    by5 = by7.groupBy(*key5).agg(F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows"),
+                                F.count(F.lit(1)).alias("_k7"))
+    by4 = by5.groupBy(*key4).agg(F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows"),
+                                F.sum("_k7").alias("_k7"), F.count(F.lit(1)).alias("_k5"))
+    return by4.agg(
         F.lit(service).alias("service"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(_tuple(full)).alias("distinct_rows"),
-        F.count_distinct(_tuple(key7)).alias("keys_7"),
-        F.count_distinct(_tuple(key5)).alias("keys_5"),
-        F.count_distinct(F.when(F.col("VendorID").isNotNull(), _tuple(key4))).alias("keys_4"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum("_k7"), F.lit(0)).cast("bigint").alias("keys_7"),
+        F.coalesce(F.sum("_k5"), F.lit(0)).cast("bigint").alias("keys_5"),
+        F.count_if(F.col("VendorID").isNotNull()).alias("keys_4"),
     )
 
 
@@ -211,17 +223,21 @@ def duplicate_trip_report(unioned: DataFrame) -> DataFrame:
 
     Kept rows are the distinct trip keys (vendor, pickup second, pickup
     zone), which is what deduplication keeps; exact copies are rows
-    beyond the distinct full rows.
+    beyond the distinct full rows. Distinct full rows are aggregated
+    first with their multiplicity, then rolled up to keys and to months.
     """
     key = ["vendor_id", "pickup_datetime", "pickup_location_id"]
-    return (unioned.groupBy("service_type", month_of("pickup_datetime").alias("month"))
-                   .agg(F.count(F.lit(1)).alias("unioned_rows"),
-                        F.count_distinct(_tuple(key)).alias("kept_rows"),
-                        F.count_distinct(_tuple(unioned.columns)).alias("_distinct_rows"))
-                   .withColumn("removed_rows", F.col("unioned_rows") - F.col("kept_rows"))
-                   .withColumn("exact_copy_rows", F.col("unioned_rows") - F.col("_distinct_rows"))
-                   .select("service_type", "month", "unioned_rows", "kept_rows",
-                           "removed_rows", "exact_copy_rows"))
+    rows = unioned.groupBy(*unioned.columns).agg(F.count(F.lit(1)).alias("_n"))
+    keys = rows.groupBy("service_type", *key).agg(F.sum("_n").alias("_n"),
+                                                  F.count(F.lit(1)).alias("_rows"))
+    return (keys.groupBy("service_type", month_of("pickup_datetime").alias("month"))
+                .agg(F.sum("_n").cast("bigint").alias("unioned_rows"),
+                     F.count(F.lit(1)).alias("kept_rows"),
+                     F.sum("_rows").cast("bigint").alias("_distinct_rows"))
+                .withColumn("removed_rows", F.col("unioned_rows") - F.col("kept_rows"))
+                .withColumn("exact_copy_rows", F.col("unioned_rows") - F.col("_distinct_rows"))
+                .select("service_type", "month", "unioned_rows", "kept_rows",
+                        "removed_rows", "exact_copy_rows"))
 
 
 def approx_distinct_trips(trips: DataFrame, service: str, prefix: str,
