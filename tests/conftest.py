@@ -49,6 +49,15 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_odd() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder")
+    return path
+
+
 def duck(sf_dir: str, sql: str):
     """Run a DuckDB statement over the raw tables of ``sf_dir`` as views."""
     import duckdb

@@ -71,3 +71,7 @@ def test_freshness_grades(spark):
         assert r.status == grade and abs(r.age_hours - hours) < 1e-9
     empty = spark.createDataFrame([(None,)], "ts timestamp_ntz")
     assert quality.source_freshness(empty, "ts", now).first().status == "error"
+
+
+def test_quality_report_on_odd_rows(spark, sf_odd):
+    assert_same_bag(jobs.run_quality_report(spark, sf_odd), duck(sf_odd, quality_sql.QUALITY_REPORT_SQL))

@@ -39,3 +39,15 @@ def test_mart_counts_sum_to_fact_rows(spark, sf_small):
     fact = warehouse.run_fact_trips_full(spark, sf_small)
     mart = warehouse.run_monthly_zone_revenue(spark, sf_small)
     assert mart.agg(F.sum("total_monthly_trips")).first()[0] == fact.count()
+
+
+ODD_CASES = [
+    (warehouse.run_clean_trips, warehouse_sql.CLEAN_TRIPS_SQL),
+    (warehouse.run_fact_trips_full, warehouse_sql.FACT_TRIPS_SQL),
+    (warehouse.run_monthly_zone_revenue, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_model_matches_sql_on_odd_rows(spark, sf_odd, job, sql):
+    assert_same_bag(job(spark, sf_odd), duck(sf_odd, sql))
