@@ -195,3 +195,18 @@ def run_staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         part = reports.staging_rejects(raw, source, required)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def run_trip_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service and month, fact trips with negative, zero or multi-day durations."""
+    return reports.trip_duration_outliers(models(spark, data_dir).fct_trips)
+
+
+def run_hot_zone_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per service and month, the k busiest pickup zones and their shares of trips and revenue."""
+    return reports.hot_zone_share(models(spark, data_dir).fct_trips, k)
+
+
+def run_fhv_base_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire base values stored under several spellings (case, spaces)."""
+    return reports.fhv_base_hygiene(models(spark, data_dir).raw.fhv)

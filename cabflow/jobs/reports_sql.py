@@ -181,3 +181,37 @@ select 'Green', cast(date_trunc('month', lpep_pickup_datetime) as date),
        count(distinct (VendorID, lpep_pickup_datetime, PULocationID)), count(*)
 from green_trips where VendorID is not null group by 1, 2
 """
+
+TRIP_DURATION_OUTLIERS_SQL = MODEL_CTES + """
+select service_type, cast(date_trunc('month', pickup_datetime) as date) as month, count(*) as trips,
+       count(*) filter (where trip_duration_minutes < 0) as negative,
+       count(*) filter (where trip_duration_minutes = 0) as zero,
+       count(*) filter (where trip_duration_minutes > 1440) as multi_day,
+       count(*) filter (where dropoff_datetime is null) as no_dropoff
+from fact group by 1, 2
+"""
+
+HOT_ZONE_SHARE_SQL = MODEL_CTES + """
+, z as (select service_type, cast(date_trunc('month', pickup_datetime) as date) as month,
+               pickup_location_id, count(*) as trips,
+               cast(sum(total_amount) as double) as revenue
+        from fact group by 1, 2, 3)
+select service_type, month, rank, pickup_location_id, trips, trip_share, revenue_share from (
+  select *, cast(row_number() over (partition by service_type, month
+                                    order by trips desc, pickup_location_id asc nulls last) as integer) as rank,
+         trips / sum(trips) over (partition by service_type, month) as trip_share,
+         revenue / sum(revenue) over (partition by service_type, month) as revenue_share
+  from z)
+where rank <= 5
+"""
+
+FHV_BASE_HYGIENE_SQL = """
+with d as (select dispatching_base_num as spelling, count(*) as n from fhv_trips
+           where dispatching_base_num is not null group by 1),
+a as (select Affiliated_base_number as spelling, count(*) as n from fhv_trips
+      where Affiliated_base_number is not null group by 1)
+select 'dispatching' as base_kind, upper(trim(spelling)) as normalized, count(*) as spellings,
+       sum(n) as rows from d group by 2 having count(*) > 1
+union all
+select 'affiliated', upper(trim(spelling)), count(*), sum(n) from a group by 2 having count(*) > 1
+"""

@@ -279,3 +279,61 @@ def staging_rejects(raw: DataFrame, source: str, required: str) -> DataFrame:
                .agg(F.count_if(F.col(required).isNull()).alias("rejected"),
                     F.count(F.lit(1)).alias("total"))
                .where(F.col("rejected") > 0))
+
+
+def trip_duration_outliers(fact: DataFrame) -> DataFrame:
+    """Per service and pickup month: trips whose duration is suspect.
+
+    negative: dropoff before pickup; zero: same minute; multi_day: more than
+    24 hours; no_dropoff: dropoff missing. One aggregation pass with
+    partial combining.
+    """
+    minutes = F.col("trip_duration_minutes")
+    return (fact.groupBy("service_type", month_of("pickup_datetime").alias("month"))
+                .agg(F.count(F.lit(1)).alias("trips"),
+                     F.count_if(minutes < 0).alias("negative"),
+                     F.count_if(minutes == 0).alias("zero"),
+                     F.count_if(minutes > 24 * 60).alias("multi_day"),
+                     F.count_if(F.col("dropoff_datetime").isNull()).alias("no_dropoff")))
+
+
+def hot_zone_share(fact: DataFrame, k: int = 5) -> DataFrame:
+    """Per service and pickup month, the k busiest pickup zone ids and their shares.
+
+    Zone counts are aggregated first; the month totals come from the same
+    aggregate, and the per-month pick keeps k rows per group before the
+    shuffle. Shares show how much one zone skews a month's partitions.
+    """
+    month = month_of("pickup_datetime").alias("month")
+    per_zone = (fact.groupBy("service_type", month, "pickup_location_id")
+                    .agg(F.count(F.lit(1)).alias("trips"),
+                         F.sum("total_amount").cast("decimal(38,3)").alias("revenue")))
+    totals = Window.partitionBy("service_type", "month")
+    ranked = Window.partitionBy("service_type", "month").orderBy(
+        F.col("trips").desc(), F.col("pickup_location_id").asc_nulls_last())
+    shares = (per_zone.withColumn("trip_share", F.col("trips") / F.sum("trips").over(totals))
+                      .withColumn("revenue_share",
+                                  F.try_divide(F.col("revenue").cast("double"),
+                                               F.sum(F.col("revenue").cast("double")).over(totals)))
+                      .withColumn("rank", F.row_number().over(ranked).cast("int")))
+    return shares.where(F.col("rank") <= k).select(
+        "service_type", "month", "rank", "pickup_location_id", "trips", "trip_share", "revenue_share")
+
+
+def fhv_base_hygiene(fhv: DataFrame) -> DataFrame:
+    """For-hire base values that differ only by case or surrounding spaces.
+
+    One row per base kind and normalised value (trimmed, upper case) with
+    more than one stored spelling: the number of spellings and of rows.
+    Spellings are first counted per exact value, so each base moves once.
+    """
+    parts = []
+    for kind, column in (("dispatching", "dispatching_base_num"),
+                         ("affiliated", "Affiliated_base_number")):
+        exact = (fhv.where(F.col(column).isNotNull())
+                    .groupBy(F.col(column).alias("spelling")).agg(F.count(F.lit(1)).alias("n")))
+        parts.append(exact.groupBy(F.lit(kind).alias("base_kind"),
+                                   F.upper(F.trim("spelling")).alias("normalized"))
+                          .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("rows"))
+                          .where(F.col("spellings") > 1))
+    return parts[0].unionByName(parts[1])

@@ -26,6 +26,9 @@ CASES = [
     (reports.run_resolve_pickup_time, reports_sql.RESOLVE_PICKUP_TIME_SQL),
     (reports.run_source_freshness, reports_sql.SOURCE_FRESHNESS_SQL),
     (reports.run_staging_rejects, reports_sql.STAGING_REJECTS_SQL),
+    (reports.run_trip_duration_outliers, reports_sql.TRIP_DURATION_OUTLIERS_SQL),
+    (reports.run_hot_zone_share, reports_sql.HOT_ZONE_SHARE_SQL),
+    (reports.run_fhv_base_hygiene, reports_sql.FHV_BASE_HYGIENE_SQL),
 ]
 
 
