@@ -1,17 +1,17 @@
 """Prompts from an instruction, retrieved context and each question.
 
 A question's hits are the documents containing its text as an exact
-substring. Questions are split into chunks of bounded size and documents
-into buckets of bounded size; every (chunk, bucket) pair meets in one
-pandas task that compiles the chunk into an Aho-Corasick automaton and
-scans each document of the bucket once, over its whole text. The pairing
-runs through a shuffle, so nothing passes through the driver, and each
-task holds one chunk and one bucket.
+substring. The question texts are compiled into one Aho-Corasick
+automaton that each document task scans once per document, over the
+whole text. Documents stay where they are (no shuffle of the corpus);
+only the question texts travel, as a broadcast whose size is measured
+first. Question sets above the bound are split into chunks, one scan
+each, so every broadcast stays bounded and the answer stays exact.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,62 +19,65 @@ from pyspark.sql import functions as F
 
 from cabflow.session import ship_package
 
-QUESTION_CHUNK_BYTES = 64 * 1024 * 1024
-DOCUMENT_BUCKET_BYTES = 128 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 _MATCHES = "item_id long, doc_id long"
 
 
-def _match(questions: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
-    """All (item_id, doc_id) with the question text inside the document text."""
+def _matcher(questions: list[tuple[int, str]]):
     import ahocorasick
 
+    automaton = ahocorasick.Automaton()
     by_text: dict[str, list[int]] = {}
     everything: list[int] = []
-    for item_id, text in zip(questions["item_id"], questions["text"]):
+    for item_id, text in questions:
         if text is None:
             continue
         if text == "":
-            everything.append(int(item_id))
+            everything.append(item_id)
         else:
-            by_text.setdefault(text, []).append(int(item_id))
-    automaton = ahocorasick.Automaton()
+            by_text.setdefault(text, []).append(item_id)
     for text, ids in by_text.items():
         automaton.add_word(text, ids)
     if by_text:
         automaton.make_automaton()
-    items, found_docs = [], []
-    for doc_id, text in zip(docs["doc_id"], docs["text"]):
-        if text is None:
-            continue
-        found = set(everything)
-        if by_text:
-            for _, ids in automaton.iter(text):
-                found.update(ids)
-        items.extend(found)
-        found_docs.extend([int(doc_id)] * len(found))
-    return pd.DataFrame({"item_id": items, "doc_id": found_docs})
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            items, docs = [], []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                if text is None:
+                    continue
+                found = set(everything)
+                if by_text:
+                    for _, ids in automaton.iter(text):
+                        found.update(ids)
+                items.extend(found)
+                docs.extend([doc_id] * len(found))
+            yield pd.DataFrame({"item_id": items, "doc_id": docs})
+
+    return scan
 
 
 def substring_hits(questions: DataFrame, docs: DataFrame, k: int,
-                   max_bytes: int = QUESTION_CHUNK_BYTES,
-                   bucket_bytes: int = DOCUMENT_BUCKET_BYTES) -> DataFrame:
+                   max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """For each question, the k smallest doc_ids whose text contains it exactly."""
     ship_package(questions.sparkSession)
-    q_bytes = questions.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))).first()[0] or 0
-    d_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))).first()[0] or 0
-    chunks = max(1, math.ceil(q_bytes / max_bytes))
-    buckets = max(1, math.ceil(d_bytes / bucket_bytes))
-    q = questions.select(
-        "item_id", "text",
-        F.pmod(F.xxhash64("item_id"), F.lit(chunks)).alias("chunk"),
-        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
-    d = docs.select(
-        "doc_id", "text",
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket"))
-    matches = (q.groupBy("chunk", "bucket").cogroup(d.groupBy("chunk", "bucket"))
-               .applyInPandas(_match, _MATCHES))
+    sized = questions.select("item_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).alias("_b"))
+    total = sized.agg(F.sum("_b")).first()[0] or 0
+    chunks = max(1, -(-int(total) // max_bytes))
+    spark = questions.sparkSession
+    matches = None
+    for chunk in range(chunks):
+        part = sized.where(F.pmod(F.xxhash64("item_id"), F.lit(chunks)) == chunk)
+        payload = [(r.item_id, r.text) for r in part.select("item_id", "text").collect()]
+        shared = spark.sparkContext.broadcast(payload)
+
+        def scan(batches, shared=shared):
+            return _matcher(shared.value)(batches)
+
+        found = docs.select("doc_id", "text").mapInPandas(scan, _MATCHES)
+        matches = found if matches is None else matches.unionByName(found)
     w = Window.partitionBy("item_id").orderBy("doc_id")
     return matches.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
