@@ -27,15 +27,25 @@ def _check_name(name: str) -> str:
 class Warehouse:
     """Stored tables of one namespace under ``root``."""
 
-    def __init__(self, spark: SparkSession, database: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, database: str, root: str | None = None,
+                 refresh_reads: bool = False):
         self.spark = spark
         self.database = _check_name(database)
         self.root = root or workspace(spark, "warehouse", database)
+        self.refresh_reads = refresh_reads
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     def bound_to(self, spark: SparkSession) -> "Warehouse":
-        """The same namespace used from another session (a stream's micro-batch session)."""
-        return Warehouse(spark, self.database, self.root)
+        """The same namespace used from another session (a stream's micro-batch session).
+
+        Tables there may have been written by other sessions, whose writes
+        do not refresh this session's file listings, so reads refresh first.
+        """
+        return Warehouse(spark, self.database, self.root, refresh_reads=True)
+
+    def refresh(self, name: str) -> None:
+        """Drop this session's cached file listing of a table written elsewhere."""
+        self.spark.catalog.refreshTable(self.qualified(name))
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -53,8 +63,9 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
-        """The stored table, its file listing refreshed (other sessions may have written it)."""
-        self.spark.catalog.refreshTable(self.qualified(name))
+        """The stored table (its listing refreshed first when reads may be stale)."""
+        if self.refresh_reads:
+            self.refresh(name)
         return self.spark.table(self.qualified(name))
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -110,10 +110,14 @@ def start_trip_stream(spark: SparkSession, landing_dir: str, targets: TripStream
 
 
 def clean_table(targets: TripStreamTargets) -> DataFrame:
+    """The stored clean trips, as written by the stream's sessions."""
+    targets.warehouse.refresh(CLEAN_TABLE)
     return targets.warehouse.table(CLEAN_TABLE).select(*trips.CLEAN_COLUMNS)
 
 
 def mart_table(targets: TripStreamTargets) -> DataFrame:
+    """The stored mart, as written by the stream's sessions."""
+    targets.warehouse.refresh(MART_TABLE)
     return targets.warehouse.table(MART_TABLE).select(
         "pickup_zone", "revenue_month", "service_type", *trips.MART_AMOUNTS,
         "total_monthly_trips", "avg_monthly_passenger_count", "avg_monthly_trip_distance")
