@@ -8,19 +8,22 @@ from cabflow.jobs.warehouse import DATABASE, models
 from cabflow.operators import quality, trips
 from cabflow.plans import warehouse as plan
 from cabflow.session import configure
+from cabflow.sinks.catalog import Warehouse
 from cabflow.sources.tables import RawTrips
 
 
 def _built(spark: SparkSession, data_dir: str) -> plan.BuiltWarehouse:
     configure(spark)
-    return plan.materialize(spark, RawTrips.load(spark, data_dir), DATABASE)
+    return plan.materialize(RawTrips.load(spark, data_dir),
+                            Warehouse.for_data(spark, DATABASE, data_dir))
 
 
 def run_build_warehouse(spark: SparkSession, data_dir: str, window: tuple | None = None,
                         strict: bool = False) -> DataFrame:
     """Build every model in order, run the declared tests, report rows per model."""
     configure(spark)
-    return plan.build_warehouse(spark, RawTrips.load(spark, data_dir), DATABASE, window, strict)
+    return plan.build_warehouse(RawTrips.load(spark, data_dir),
+                                Warehouse.for_data(spark, DATABASE, data_dir), window, strict)
 
 
 def run_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators import quality, staging, trips
@@ -166,14 +166,12 @@ class BuiltWarehouse:
                        for m in MODEL_ORDER])
 
 
-def materialize(spark: SparkSession, raw: RawTrips, database: str,
-                window: tuple | None = None) -> BuiltWarehouse:
-    """Store every model in dependency order and return the stored tables.
+def materialize(raw: RawTrips, wh: Warehouse, window: tuple | None = None) -> BuiltWarehouse:
+    """Store every model in dependency order in one namespace; return the stored tables.
 
     Lookups become tables, staging models are views, every other model is
     written once; the fact is checked against its column contract first.
     """
-    wh = Warehouse(spark, database)
     t: dict[str, DataFrame] = {}
     t["taxi_zone_lookup"] = wh.replace(raw.zones, "taxi_zone_lookup")
     t["payment_type_lookup"] = wh.replace(raw.payments, "payment_type_lookup")
@@ -198,15 +196,15 @@ def materialize(spark: SparkSession, raw: RawTrips, database: str,
     return BuiltWarehouse(wh, t)
 
 
-def build_warehouse(spark: SparkSession, raw: RawTrips, database: str,
-                    window: tuple | None = None, strict: bool = True) -> DataFrame:
+def build_warehouse(raw: RawTrips, wh: Warehouse, window: tuple | None = None,
+                    strict: bool = True) -> DataFrame:
     """Build, test and report row counts per model.
 
     All tests run and their report is stored as ``data_test_results``
     before any failure is raised; with ``strict=False`` failures are logged
     and the row counts returned.
     """
-    built = materialize(spark, raw, database, window)
+    built = materialize(raw, wh, window)
     report = built.warehouse.replace(quality_report(built.tables), "data_test_results")
     failed = [r.test_name for r in report.where(F.col("status") == "fail")
                                           .select("test_name").collect()]
