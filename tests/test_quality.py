@@ -75,3 +75,22 @@ def test_freshness_grades(spark):
 
 def test_quality_report_on_odd_rows(spark, sf_odd):
     assert_same_bag(jobs.run_quality_report(spark, sf_odd), duck(sf_odd, quality_sql.QUALITY_REPORT_SQL))
+
+
+def test_windowed_build_counts_only_the_window(spark, sf_small):
+    import datetime as dt
+
+    window = (dt.datetime(2019, 1, 1), dt.datetime(2019, 2, 1))
+    counts = {r.model: r.row_count for r in jobs.run_build_warehouse(spark, sf_small, window).collect()}
+    expected = duck(sf_small, """
+        select (select count(*) from green_trips where VendorID is not null
+                  and lpep_pickup_datetime >= timestamp '2019-01-01'
+                  and lpep_pickup_datetime < timestamp '2019-02-01') as g,
+               (select count(*) from fhv_trips where dispatching_base_num is not null
+                  and pickup_datetime >= timestamp '2019-01-01'
+                  and pickup_datetime < timestamp '2019-02-01') as f,
+               (select count(*) from taxi_zones) as z""").iloc[0]
+    assert counts["stg_green_tripdata"] == expected.g
+    assert counts["stg_fhv_tripdata"] == expected.f
+    assert counts["taxi_zone_lookup"] == expected.z == counts["dim_zones"]
+    assert counts["int_trips"] <= counts["int_trips_unioned"]
