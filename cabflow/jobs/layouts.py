@@ -17,7 +17,7 @@ def run_write_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFram
     """Yellow trips stored by pickup date; rows per stored date partition."""
     configure(spark)
     yellow = read_table(spark, data_dir, "yellow_trips")
-    table = layouts.write_partitioned(yellow, Warehouse.for_data(spark, DATABASE, data_dir), "yellow_by_pickup_date",
+    table = layouts.write_partitioned(yellow, Warehouse.fresh(spark, DATABASE), "yellow_by_pickup_date",
                                       "tpep_pickup_datetime")
     return table.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -26,7 +26,7 @@ def run_write_clustered_by_dropoff(spark: SparkSession, data_dir: str) -> DataFr
     """Yellow trips stored by dropoff date and sorted by vendor; rows and vendor range per date."""
     configure(spark)
     yellow = read_table(spark, data_dir, "yellow_trips")
-    table = layouts.write_clustered(yellow, Warehouse.for_data(spark, DATABASE, data_dir), "yellow_by_dropoff_date",
+    table = layouts.write_clustered(yellow, Warehouse.fresh(spark, DATABASE), "yellow_by_dropoff_date",
                                     "tpep_dropoff_datetime", ["VendorID"])
     return table.groupBy("dropoff_date").agg(F.count(F.lit(1)).alias("rows"),
                                              F.min("VendorID").alias("min_vendor"),

@@ -15,7 +15,7 @@ from cabflow.sources.tables import RawTrips
 def _built(spark: SparkSession, data_dir: str) -> plan.BuiltWarehouse:
     configure(spark)
     return plan.materialize(RawTrips.load(spark, data_dir),
-                            Warehouse.for_data(spark, DATABASE, data_dir))
+                            Warehouse.fresh(spark, DATABASE))
 
 
 def run_build_warehouse(spark: SparkSession, data_dir: str, window: tuple | None = None,
@@ -23,7 +23,7 @@ def run_build_warehouse(spark: SparkSession, data_dir: str, window: tuple | None
     """Build every model in order, run the declared tests, report rows per model."""
     configure(spark)
     return plan.build_warehouse(RawTrips.load(spark, data_dir),
-                                Warehouse.for_data(spark, DATABASE, data_dir), window, strict)
+                                Warehouse.fresh(spark, DATABASE), window, strict)
 
 
 def run_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:

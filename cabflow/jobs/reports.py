@@ -142,7 +142,7 @@ def run_duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart against fact per service and month; the fact is stored once and read twice."""
     m = models(spark, data_dir)
-    wh = Warehouse.for_data(spark, DATABASE, data_dir)
+    wh = Warehouse.fresh(spark, DATABASE)
     fact = wh.replace(m.fct_trips, "fct_trips")
     mart = wh.replace(trips.monthly_zone_revenue(fact), "fct_monthly_zone_revenue")
     return reports.revenue_reconciliation(fact, mart)
@@ -186,7 +186,7 @@ def run_source_freshness(spark: SparkSession, data_dir: str,
 def run_staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows staging drops, per source file; the rows themselves go to quarantine tables."""
     m = models(spark, data_dir)
-    wh = Warehouse.for_data(spark, DATABASE, data_dir)
+    wh = Warehouse.fresh(spark, DATABASE)
     inputs = [("yellow", m.raw.yellow, "VendorID"), ("green", m.raw.green, "VendorID"),
               ("fhv", m.raw.fhv, "dispatching_base_num")]
     out = None

@@ -18,7 +18,7 @@ def run_embed_documents(spark: SparkSession, data_dir: str, model: embed.Embedde
     configure(spark)
     docs = read_table(spark, data_dir, "documents")
     return embed.embed_documents(docs, model or embed.hashed_term_counts(),
-                                 Warehouse.for_data(spark, DATABASE, data_dir))
+                                 Warehouse.fresh(spark, DATABASE))
 
 
 def run_retrieve_context(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -21,37 +21,37 @@ def models(spark: SparkSession, data_dir: str, window: tuple | None = None) -> M
 def run_stage_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged yellow trips, published as a view."""
     m = models(spark, data_dir)
-    return Warehouse.for_data(spark, DATABASE, data_dir).publish_view(m.stg_yellow_tripdata, "stg_yellow_tripdata")
+    return Warehouse.fresh(spark, DATABASE).publish_view(m.stg_yellow_tripdata, "stg_yellow_tripdata")
 
 
 def run_stage_green(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged green trips, published as a view."""
     m = models(spark, data_dir)
-    return Warehouse.for_data(spark, DATABASE, data_dir).publish_view(m.stg_green_tripdata, "stg_green_tripdata")
+    return Warehouse.fresh(spark, DATABASE).publish_view(m.stg_green_tripdata, "stg_green_tripdata")
 
 
 def run_stage_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged for-hire trips, published as a view."""
     m = models(spark, data_dir)
-    return Warehouse.for_data(spark, DATABASE, data_dir).publish_view(m.stg_fhv_tripdata, "stg_fhv_tripdata")
+    return Warehouse.fresh(spark, DATABASE).publish_view(m.stg_fhv_tripdata, "stg_fhv_tripdata")
 
 
 def run_union_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green and yellow staged trips stacked and tagged by service."""
     m = models(spark, data_dir)
-    return Warehouse.for_data(spark, DATABASE, data_dir).publish_view(m.int_trips_unioned, "int_trips_unioned")
+    return Warehouse.fresh(spark, DATABASE).publish_view(m.int_trips_unioned, "int_trips_unioned")
 
 
 def run_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated, keyed and payment-enriched trips, stored as a table."""
     m = models(spark, data_dir)
-    return Warehouse.for_data(spark, DATABASE, data_dir).replace(m.int_trips, "int_trips")
+    return Warehouse.fresh(spark, DATABASE).replace(m.int_trips, "int_trips")
 
 
 def run_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone lookup stored as a table, then the zone dimension stored from it."""
     m = models(spark, data_dir)
-    wh = Warehouse.for_data(spark, DATABASE, data_dir)
+    wh = Warehouse.fresh(spark, DATABASE)
     lookup = wh.replace(m.taxi_zone_lookup, "taxi_zone_lookup")
     return wh.replace(trips.dim_zones(lookup), "dim_zones")
 
@@ -59,7 +59,7 @@ def run_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_dim_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors present in the fact, with names, stored as a table."""
     m = models(spark, data_dir)
-    return Warehouse.for_data(spark, DATABASE, data_dir).replace(m.dim_vendors, "dim_vendors")
+    return Warehouse.fresh(spark, DATABASE).replace(m.dim_vendors, "dim_vendors")
 
 
 def run_fact_trips_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +68,10 @@ def run_fact_trips_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = models(spark, data_dir)
     fact = enforce_contract(m.fct_trips, trips.FACT_TYPES)
-    return Warehouse.for_data(spark, DATABASE, data_dir).replace(fact, "fct_trips")
+    return Warehouse.fresh(spark, DATABASE).replace(fact, "fct_trips")
 
 
 def run_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue mart, computed from raw trips in one plan and stored as a table."""
     m = models(spark, data_dir)
-    return Warehouse.for_data(spark, DATABASE, data_dir).replace(m.fct_monthly_zone_revenue, "fct_monthly_zone_revenue")
+    return Warehouse.fresh(spark, DATABASE).replace(m.fct_monthly_zone_revenue, "fct_monthly_zone_revenue")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators import quality, staging, trips
+from cabflow.session import broadcast_if_small
 from cabflow.sinks.catalog import Warehouse
 from cabflow.sources.tables import RawTrips
 
@@ -127,11 +128,51 @@ def unique_combination_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.check_unique_combination(tables[model], columns)
 
 
+def _single_pass_tests(model: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Not-null, accepted-values and relationship tests of one model in one scan.
+
+    Relationship parents (dimensions) are joined by size-checked broadcast,
+    so the model is read once and never shuffled for these tests.
+    """
+    names: list[str] = []
+    aggs = []
+    for m, column in NOT_NULL_TESTS:
+        if m == model:
+            names.append(f"not_null_{model}_{column}")
+            aggs.append(F.count_if(F.col(column).isNull()))
+    for m, column in ACCEPTED_VALUES_TESTS:
+        if m == model:
+            bad = F.col(column).isNotNull() & ~F.col(column).isin(ACCEPTED_SERVICE_TYPES)
+            names.append(f"accepted_values_{model}_{column}")
+            aggs.append(F.count_distinct(F.when(bad, F.col(column))))
+    for i, (m, column, parent, key) in enumerate(RELATIONSHIP_TESTS):
+        if m == model:
+            flag = f"_has_parent_{i}"
+            keys = broadcast_if_small(tables[parent].select(F.col(key).alias(f"_pk{i}")).distinct())
+            df = (df.join(keys, F.col(column) == F.col(f"_pk{i}"), "left")
+                    .withColumn(flag, F.col(f"_pk{i}").isNotNull()).drop(f"_pk{i}"))
+            missing = F.col(column).isNotNull() & ~F.col(flag)
+            names.append(f"relationships_{model}_{column}")
+            aggs.append(F.count_distinct(F.when(missing, F.col(column))))
+    counted = df.agg(*[a.alias(f"_t{i}") for i, a in enumerate(aggs)])
+    pairs = ", ".join(f"'{n}', cast(_t{i} as bigint)" for i, n in enumerate(names))
+    return counted.selectExpr(f"stack({len(names)}, {pairs}) as (test_name, failures)").select(
+        "test_name", F.lit(model).alias("model"), "failures")
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared test: failures and pass/fail status."""
-    parts = [not_null_violations(tables).select(
-        F.concat(F.lit("not_null_"), F.col("model"), F.lit("_"), F.col("column_name"))
-         .alias("test_name"), "model", "failures")]
+    """One row per declared test: failures and pass/fail status.
+
+    Each model is scanned once for its not-null, accepted-values and
+    relationship tests; uniqueness tests add one aggregation each. Failures
+    count NULL rows for not-null tests and violating values or keys for
+    the others.
+    """
+    models: list[str] = []
+    for m, *_ in NOT_NULL_TESTS + ACCEPTED_VALUES_TESTS + RELATIONSHIP_TESTS:
+        if m not in models:
+            models.append(m)
+    parts = [_single_pass_tests(m, tables[m], tables) for m in models]
 
     def counted(name: str, model: str, violations: DataFrame) -> DataFrame:
         return violations.agg(F.count(F.lit(1)).alias("failures")).select(
@@ -140,14 +181,6 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     for model, column in UNIQUE_TESTS:
         parts.append(counted(f"unique_{model}_{column}", model,
                              quality.check_unique(tables[model], column)))
-    for model, column in ACCEPTED_VALUES_TESTS:
-        parts.append(counted(f"accepted_values_{model}_{column}", model,
-                             quality.check_accepted_values(tables[model], column,
-                                                           ACCEPTED_SERVICE_TYPES)))
-    for model, column, parent, key in RELATIONSHIP_TESTS:
-        parts.append(counted(f"relationships_{model}_{column}", model,
-                             quality.check_relationship(tables[model], column,
-                                                        tables[parent], key)))
     for model, columns in UNIQUE_COMBINATION_TESTS:
         parts.append(counted(f"unique_combination_{model}_{'_'.join(columns)}", model,
                              quality.check_unique_combination(tables[model], columns)))

@@ -7,7 +7,6 @@ ends in the same state.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 import re
 import uuid
@@ -48,13 +47,6 @@ class Warehouse:
         """Drop this session's cached file listing of a table written elsewhere."""
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    @classmethod
-    def for_data(cls, spark: SparkSession, label: str, data_dir: str) -> "Warehouse":
-        """The namespace of one input folder: reruns on the same data replace its
-        tables, while other inputs (another scale, another day) get their own."""
-        digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
-        return cls(spark, f"{_check_name(label)}_{digest}")
-
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
         """A new, empty namespace in a folder of its own, for one run of a job."""
