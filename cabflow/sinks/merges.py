@@ -26,6 +26,21 @@ def add_new_columns(wh: Warehouse, name: str, batch: DataFrame) -> list[str]:
     return [c for c, _ in added]
 
 
+def touched_partitions(batch: DataFrame, partition_col: str):
+    """A literal filter on the partition values the batch holds.
+
+    The values (dates or months) are few, so they are listed once and
+    written into the filter, which lets the scan of the stored table skip
+    every other partition.
+    """
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    known = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(partition_col).isNull()
+    return cond
+
+
 def upsert_partitions(batch: DataFrame, wh: Warehouse, name: str, key: str,
                       partition_col: str) -> DataFrame:
     """Replace rows whose key the batch carries, insert the rest, in touched partitions only.
@@ -39,8 +54,7 @@ def upsert_partitions(batch: DataFrame, wh: Warehouse, name: str, key: str,
         return wh.replace(batch, name, partition_by=[partition_col])
     add_new_columns(wh, name, batch)
     target = wh.table(name)
-    touched = batch.select(F.col(partition_col).alias("_part")).distinct()
-    current = target.join(touched, target[partition_col].eqNullSafe(touched["_part"]), "left_semi")
+    current = target.where(touched_partitions(batch, partition_col))
     merged = merge.upsert(current, batch, key).select(*target.columns)
     staged = wh.replace(merged, f"{name}__merge_staging")
     staged.write.insertInto(wh.qualified(name), overwrite=True)
