@@ -210,3 +210,8 @@ def run_hot_zone_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 def run_fhv_base_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire base values stored under several spellings (case, spaces)."""
     return reports.fhv_base_hygiene(models(spark, data_dir).raw.fhv)
+
+
+def run_zone_pair_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service, month and zone pair, trip count and duration quartiles."""
+    return reports.zone_pair_duration_profile(models(spark, data_dir).fct_trips)

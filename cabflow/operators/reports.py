@@ -337,3 +337,22 @@ def fhv_base_hygiene(fhv: DataFrame) -> DataFrame:
                           .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("rows"))
                           .where(F.col("spellings") > 1))
     return parts[0].unionByName(parts[1])
+
+
+def zone_pair_duration_profile(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per service, pickup month and zone pair: trips and duration quartiles in minutes.
+
+    Quartiles come from ``percentile_approx``, a mergeable sketch combined
+    map-side, so a busy pair never gathers its rows in one place; with the
+    default accuracy a quartile is within 1/10000 of the true rank, and
+    exact for groups up to that many trips. Trips without a dropoff are
+    counted but left out of the quartiles.
+    """
+    minutes = F.col("trip_duration_minutes")
+    quartiles = F.percentile_approx(minutes, [0.25, 0.5, 0.75], accuracy)
+    return (fact.groupBy("service_type", month_of("pickup_datetime").alias("month"),
+                         "pickup_zone", "dropoff_zone")
+                .agg(F.count(F.lit(1)).alias("trips"), quartiles.alias("_q"))
+                .select("service_type", "month", "pickup_zone", "dropoff_zone", "trips",
+                        F.col("_q")[0].alias("p25_minutes"), F.col("_q")[1].alias("median_minutes"),
+                        F.col("_q")[2].alias("p75_minutes")))

@@ -61,3 +61,27 @@ def test_vendors_between_excludes_rest_of_last_day(spark):
     got = {r.VendorID for r in vendors_between(df, "tpep_dropoff_datetime",
                                                dt.datetime(2019, 3, 1), dt.datetime(2019, 3, 15)).collect()}
     assert got == {1, None}
+
+
+def test_duration_quartiles_respect_rank_bounds(spark, sf_small):
+    import numpy as np
+
+    from cabflow.jobs import warehouse
+
+    profile = {(r.service_type, str(r.month), r.pickup_zone, r.dropoff_zone): r
+               for r in reports.run_zone_pair_duration_profile(spark, sf_small).collect()}
+    fact = warehouse.run_fact_trips_full(spark, sf_small).toPandas()
+    fact["month"] = fact.pickup_datetime.dt.to_period("M").dt.start_time.dt.date.astype(str)
+    groups = fact.groupby(["service_type", "month", "pickup_zone", "dropoff_zone"], dropna=False)
+    assert len(groups) == len(profile)
+    for key, g in groups:
+        key = tuple(None if (isinstance(k, float) and np.isnan(k)) else k for k in key)
+        row = profile[key]
+        assert row.trips == len(g)
+        values = np.sort(g.trip_duration_minutes.dropna().to_numpy())
+        for p, got in ((0.25, row.p25_minutes), (0.5, row.median_minutes), (0.75, row.p75_minutes)):
+            if len(values) == 0:
+                assert got is None
+                continue
+            assert (values <= got).sum() >= p * len(values)
+            assert (values < got).sum() < max(p * len(values), 1)
