@@ -1,11 +1,14 @@
-"""JSON reply jobs against a plain-Python reading of the same replies."""
+"""JSON reply jobs against a plain-Python reading of the same replies and against DuckDB."""
 
 import json
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+import pytest
 
 from cabflow.jobs import replies as jobs
+from cabflow.jobs import replies_sql
+from conftest import assert_same_bag, duck
 
 
 def _replies(sf_dir, endpoint):
@@ -83,3 +86,21 @@ def test_rounding_tie_goes_away_from_zero(spark):
                                "brand string, price string")
     got = {r.brand: r.avg_price for r in avg_price_by_brand(df).collect()}
     assert got == {"b": 1.01, "c": None, None: 2.0}
+
+
+SQL_CASES = [
+    (jobs.run_read_json_products, replies_sql.READ_JSON_PRODUCTS_SQL),
+    (jobs.run_project_product_fields, replies_sql.PROJECT_PRODUCT_FIELDS_SQL),
+    (jobs.run_avg_price_by_brand, replies_sql.AVG_PRICE_BY_BRAND_SQL),
+    (jobs.run_registry_pull_count, replies_sql.REGISTRY_PULL_COUNT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_reply_job_matches_sql(spark, sf_mid, job, sql):
+    assert_same_bag(job(spark, sf_mid), duck(sf_mid, sql))
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_reply_job_matches_sql_on_odd_rows(spark, sf_odd, job, sql):
+    assert_same_bag(job(spark, sf_odd), duck(sf_odd, sql))
