@@ -109,3 +109,23 @@ union all select 'fct_monthly_zone_revenue', count(*) from mart
 union all select 'taxi_zone_lookup', count(*) from taxi_zones
 union all select 'payment_type_lookup', count(*) from payment_types
 """
+
+# The fact's expected columns, in order, with their types; a correct fact reports each as ok.
+_FACT_COLUMNS = [
+    ("trip_id", "string"), ("vendor_id", "int"), ("service_type", "string"),
+    ("rate_code_id", "int"), ("pickup_location_id", "int"), ("pickup_borough", "string"),
+    ("pickup_zone", "string"), ("dropoff_location_id", "int"), ("dropoff_borough", "string"),
+    ("dropoff_zone", "string"), ("pickup_datetime", "timestamp_ntz"),
+    ("dropoff_datetime", "timestamp_ntz"), ("store_and_fwd_flag", "string"),
+    ("passenger_count", "int"), ("trip_distance", "decimal(18,3)"), ("trip_type", "int"),
+    ("trip_duration_minutes", "bigint"), ("fare_amount", "decimal(18,3)"),
+    ("extra", "decimal(18,3)"), ("mta_tax", "decimal(18,3)"), ("tip_amount", "decimal(18,3)"),
+    ("tolls_amount", "decimal(18,3)"), ("ehail_fee", "decimal(18,3)"),
+    ("improvement_surcharge", "decimal(18,3)"), ("total_amount", "decimal(18,3)"),
+    ("payment_type", "int"), ("payment_type_description", "string"),
+]
+
+FACT_SCHEMA_CONTRACT_SQL = "select * from (values " + ", ".join(
+    f"('{name}', {pos}, '{dtype}', '{dtype}', true)"
+    for pos, (name, dtype) in enumerate(_FACT_COLUMNS, start=1)
+) + ") as t(column_name, position, expected_type, actual_type, ok)"

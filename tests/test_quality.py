@@ -25,6 +25,11 @@ def test_quality_job_matches_sql(spark, sf_mid, job, sql):
     assert_same_bag(job(spark, sf_mid), duck(sf_mid, sql))
 
 
+def test_fact_contract_matches_sql(spark, sf_mid):
+    assert_same_bag(jobs.run_fact_schema_contract(spark, sf_mid),
+                    duck(sf_mid, quality_sql.FACT_SCHEMA_CONTRACT_SQL))
+
+
 def test_fact_contract_all_ok(spark, sf_small):
     rows = jobs.run_fact_schema_contract(spark, sf_small).collect()
     assert len(rows) == 27 and all(r.ok for r in rows)

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 
 from cabflow.jobs import retrieval as jobs
+from cabflow.jobs import retrieval_sql
 from cabflow.retrieval import embed, neighbours, prompts
+from conftest import assert_same_bag, duck
 
 
 def _brute_knn(ids, vecs, k):
@@ -57,6 +59,10 @@ def test_prompts_match_python_substring_search(spark, sf_mid):
     assert any(h for h, _ in expected.values())
 
 
+def test_prompts_match_sql(spark, sf_mid):
+    assert_same_bag(jobs.run_build_prompts(spark, sf_mid), duck(sf_mid, retrieval_sql.BUILD_PROMPTS_SQL))
+
+
 def test_chunked_question_sets_give_the_same_hits(spark):
     # made-up texts; a tiny byte bound forces one scan per question chunk
     docs = spark.createDataFrame([(1, "abc def"), (2, "xyz abc"), (3, "def"), (4, "")],
