@@ -215,3 +215,26 @@ select 'dispatching' as base_kind, upper(trim(spelling)) as normalized, count(*)
 union all
 select 'affiliated', upper(trim(spelling)), count(*), sum(n) from a group by 2 having count(*) > 1
 """
+
+# Exact quartiles: the smallest duration with at least p of the group's durations at or
+# below it (the approximate job matches this exactly for groups under 10,000 trips).
+ZONE_PAIR_DURATION_PROFILE_SQL = MODEL_CTES + """
+, g as (select service_type, cast(date_trunc('month', pickup_datetime) as date) as month,
+               pickup_zone, dropoff_zone, trip_duration_minutes as m from fact)
+, counted as (select service_type, month, pickup_zone, dropoff_zone, count(*) as trips
+              from g group by all)
+, ranked as (select *, row_number() over (k order by m) as r, count(*) over k as n from g
+             where m is not null
+             window k as (partition by service_type, month, pickup_zone, dropoff_zone))
+, q as (select service_type, month, pickup_zone, dropoff_zone,
+               min(m) filter (where r >= ceil(0.25 * n)) as p25_minutes,
+               min(m) filter (where r >= ceil(0.5 * n)) as median_minutes,
+               min(m) filter (where r >= ceil(0.75 * n)) as p75_minutes
+        from ranked group by all)
+select c.service_type, c.month, c.pickup_zone, c.dropoff_zone, c.trips,
+       q.p25_minutes, q.median_minutes, q.p75_minutes
+from counted c left join q
+  on c.service_type = q.service_type and c.month = q.month
+ and c.pickup_zone is not distinct from q.pickup_zone
+ and c.dropoff_zone is not distinct from q.dropoff_zone
+"""

@@ -29,6 +29,7 @@ CASES = [
     (reports.run_trip_duration_outliers, reports_sql.TRIP_DURATION_OUTLIERS_SQL),
     (reports.run_hot_zone_share, reports_sql.HOT_ZONE_SHARE_SQL),
     (reports.run_fhv_base_hygiene, reports_sql.FHV_BASE_HYGIENE_SQL),
+    (reports.run_zone_pair_duration_profile, reports_sql.ZONE_PAIR_DURATION_PROFILE_SQL),
 ]
 
 
