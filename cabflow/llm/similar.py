@@ -4,9 +4,10 @@ Two documents are linked when the Jaccard similarity of their sets of word
 n-grams reaches the threshold. Candidates come from bands of MinHash values
 that agree; every candidate is then verified on the full n-gram sets.
 
-Work stays in proportion to the documents even where thousands are alike:
-equal sets are joined as one, and a bucket of similar sets is compared with
-one leader at a time instead of pair by pair.
+Documents with equal sets are joined as one. Sets that share bands are compared
+in blocks inside tasks, and only counts and connections come out, never the
+pairs. That step takes time in proportion to the square of the *different*
+texts in a group, spread over as many tasks as the group has pairs of blocks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected_components
@@ -106,157 +107,88 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInPandas(make, "id long, grams array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-            .where(common >= F.lit(threshold) * (F.size("x") + F.size("y") - common) - 1e-9).select("a", "b"))
+def _compare(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare all sets within each group: rows ``id``, ``links``, ``linked`` for every set and block of its group.
 
-
-def _link_buckets(buckets: DataFrame, sets: DataFrame, threshold: float, documents: int) -> DataFrame:
-    """Components of the graph of all similar pairs that share a bucket.
-
-    In each round every bucket names a leader, and members not yet in the
-    leader's component are compared with it. Once the pairs left to compare,
-    those within a bucket but in different components, are fewer than the
-    documents, all of them are verified. So no link between components is lost.
-    """
-    links = component = None
-    for round_ in range(2**31):
-        members = buckets.withColumn("component", F.col("id"))
-        if component is not None:
-            members = (buckets.join(component, "id", "left")
-                       .withColumn("component", F.coalesce("component", "id")))
-        order = F.struct((F.xxhash64("id", F.lit(round_)) if round_ else F.col("id")).alias("turn"), "id", "component")
-        parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(order).alias("first"))
-        mixed = (parts.groupBy("bucket")
-                 .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"),
-                      F.count("*").alias("parts"), F.min("first").alias("leader"))
-                 .where("parts > 1").select("bucket", F.expr("(n * n - same) / 2").alias("open"),
-                                            F.col("leader.id").alias("leader"), F.col("leader.component").alias("own")))
-        mixed = stored(mixed, "mixed-buckets")
-        left = mixed.agg(F.sum("open")).first()[0] or 0
-        if not left:
-            break
-        last = round_ > 0 and left <= max(documents, 10_000)
-        if last:
-            x, y = (members.join(mixed.select("bucket"), "bucket").toDF("bucket", f"{s}", f"{s}_part") for s in "ab")
-            pairs = x.join(y, "bucket").where("a_part < b_part")
-        else:
-            pairs = (members.join(mixed, "bucket").where("component != own")
-                     .select(F.col("id").alias("a"), F.col("leader").alias("b")))
-        found = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                          sets, threshold)
-        links = stored(found if links is None else links.union(found), "similar-pairs")
-        component = stored(connected_components(links), "components")
-        if last:
-            break
-    return component
-
-
-def _prepare(docs: DataFrame, threshold: float, n: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Copies of each distinct set, the n-gram sets that matter, and the components between them."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
-    bands, rows = choose_bands(threshold, TARGET_RECALL)
-    signed = stored(_signatures(docs, n, bands, rows), "signatures")
-    # Documents with equal sets count as one from here on, under the smallest id.
-    same = signed.groupBy("size", "d1", "d2").agg(F.min("id").alias("twin"))
-    copies = stored(signed.select("id", "size", "d1", "d2").join(same, ["size", "d1", "d2"])
-                    .select("id", "twin"), "copies")
-    first = copies.where("id = twin").distinct()
-    entries = signed.join(first, "id", "left_semi").dropDuplicates(["id"]).select("id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = stored(entries.join(shared, "bucket").select("bucket", "id"), "buckets")
-    candidates = buckets.select("id").distinct()
-    sets = stored(_sets(docs.join(candidates, "id", "left_semi"), n).dropDuplicates(["id"]), "ngram-sets")
-    component = _link_buckets(buckets, sets, threshold, copies.count())
-    return copies, sets, component
-
-
-def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM_WORDS) -> DataFrame:
-    """The class of every document: rows ``doc_id``, ``class_id`` (the smallest id in the class).
-
-    Documents belong together when a chain of pairs at the threshold connects
-    them. Case and punctuation do not count. Documents that are null or without
-    words are in no class but their own; null ids are left out; rows that repeat
-    an id count as one document, whose text is any of theirs.
+    ``groups`` has ``id``, ``group`` and ``copies``. Large groups are cut into
+    blocks, and each pair of blocks is compared in one task by counting common
+    n-grams. ``links`` counts similar documents; ``linked`` is the smallest id
+    that similar pairs of the two blocks connect the set with.
     """
-    copies, _, component = _prepare(docs, threshold, n)
-    found = _classes(copies, component)
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
-            .join(found.select(F.col("id").alias("doc_id"), "class_id"), "doc_id", "left")
-            .withColumn("class_id", F.coalesce("class_id", "doc_id")))
-
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = (groups.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("id", "copies", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def common_ngrams(grams: list[np.ndarray]) -> np.ndarray:
+        owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        _, column, uses = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+        order = np.argsort(column, kind="stable")
+        order = order[uses[column[order]] > 1]
+        owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
+        common = np.zeros((len(grams), len(grams)), np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            span = slice(*np.searchsorted(column, [low, low + 4096]))
+            held = np.zeros((len(grams), int(column[span][-1]) - low + 1), np.float32)
+            held[owner[span], column[span] - low] = 1
+            common += held @ held.T
+        return common
+
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for (_, i, j), part in task.groupby(["group", "i", "j"]):
+            ids, grams, own = part["id"].to_numpy(), part["grams"].tolist(), part["own"].to_numpy()
+            size, common = np.array([len(g) for g in grams], np.float64), common_ngrams(grams)
+            alike = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-6
+            np.fill_diagonal(alike, False)
+            if i != j:  # pairs within one block are compared where the block meets itself
+                alike &= own[:, None] != own[None, :]
+            linked, known = ids, None
+            while known is None or (linked != known).any():
+                known = linked
+                linked = np.minimum(known, np.where(alike, known[None, :], known.max()).min(axis=1))
+            found.append(pd.DataFrame({"id": ids, "links": alike @ part["copies"].to_numpy(), "linked": linked}))
+        return pd.concat(found)
 
-def _classes(copies: DataFrame, component: DataFrame | None) -> DataFrame:
-    copies = copies.groupBy("id").agg(F.min("twin").alias("twin"))
-    if component is None:
-        return copies.withColumn("class_id", F.col("twin"))
-    return (copies.join(component.toDF("twin", "class_id"), "twin", "left")
-            .withColumn("class_id", F.coalesce("class_id", "twin")))
+    return (rows.join(sets, "id").withColumn("task", F.pmod(F.xxhash64("group", "i", "j"), F.lit(1024)))
+            .groupBy("task").applyInPandas(compare, "id long, links long, linked long"))
 
 
 def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM_WORDS) -> DataFrame:
     """Every document's class and its number of links.
 
-    Rows ``doc_id``, ``class_id``, ``n_links``: as ``near_duplicate_classes``,
-    with the number of other documents at or above the threshold. Links lie
-    within classes, so each class is compared block by block inside tasks and
-    only the counts come out. This last step takes time in proportion to the
-    square of the *different* texts in a class, spread over many tasks.
+    Rows ``doc_id``, ``class_id``, ``n_links``. Two documents are linked when the
+    similarity of their n-gram sets is at least ``threshold``. A class holds all
+    documents that a chain of links connects, and its id is the smallest of theirs.
+
+    Case and punctuation do not count. Documents that are null or without words
+    are in a class of their own; null ids are left out; rows that repeat an id
+    count as one document with one of the texts.
     """
-    copies, sets, component = _prepare(docs, threshold, n)
-    found = stored(_classes(copies, component), "classes")
-    weights = found.groupBy("twin").agg(F.count("*").alias("copies"), F.min("class_id").alias("class_id"))
-    counted = weights.withColumn("links", F.col("copies") - 1)
-    if component is not None:
-        counted = (counted.join(_count_links(weights, sets, threshold), "twin", "left")
-                   .withColumn("links", F.col("links") + F.coalesce("more", F.lit(0))))
-    linked = found.join(counted.select("twin", "links"), "twin").select(
-        F.col("id").alias("doc_id"), "class_id", F.col("links").alias("n_links"))
+    spark = docs.sparkSession
+    ship_package(spark)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
+    bands, rows = choose_bands(threshold, TARGET_RECALL)
+    signed = stored(_signatures(texts, n, bands, rows), "signatures")
+    # Documents with equal sets count as one from here on, under the smallest id.
+    same = ["size", "d1", "d2"]
+    twins = signed.groupBy(*same).agg(F.min("id").alias("twin"))
+    copies = stored(signed.select("id", *same).join(twins, same).groupBy("id").agg(F.min("twin").alias("twin")), "copies")
+    entries = (signed.join(copies.where("id = twin").select("id"), "id", "left_semi")
+               .select("id", F.explode("bands").alias("bucket")))
+    met = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # Whatever shares a band is compared within one group, found by linking each bucket to its first member.
+    groups = stored(connected_components(entries.join(met, "bucket").select("id", "first")), "candidate-groups")
+    sets = _sets(texts.join(groups.select("id"), "id", "left_semi"), n).dropDuplicates(["id"])
+    counts = copies.groupBy("twin").agg(F.count("*").alias("copies")).withColumnRenamed("twin", "id")
+    groups = groups.join(counts, "id").select("id", F.col("component").alias("group"), "copies")
+    compared = stored(_compare(groups, sets, threshold), "compared-sets")
+    classes = connected_components(compared.select("id", "linked")).toDF("twin", "class_id")
+    links = compared.groupBy("id").agg(F.sum("links").alias("links")).toDF("twin", "links")
+    found = (copies.join(counts.toDF("twin", "copies"), "twin").join(classes, "twin", "left").join(links, "twin", "left")
+             .select(F.col("id").alias("doc_id"), F.coalesce("class_id", "twin").alias("class_id"),
+                     (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
-            .join(linked, "doc_id", "left")
+            .join(found, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
-
-
-def _count_links(weights: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """For each distinct set, the documents with other sets it is similar to."""
-    sizes = (weights.groupBy("class_id").agg(F.count("*").alias("members")).where("members > 1")
-             .select("class_id", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
-    rows = (weights.join(sizes, "class_id")
-            .withColumn("own", F.pmod(F.xxhash64("twin"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("twin", "copies", "class_id", "own", F.least("own", "other").alias("i"),
-                    F.greatest("own", "other").alias("j")))
-    rows = rows.join(sets.withColumnRenamed("id", "twin"), "twin")
-
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for (_, i, j), part in group.groupby(["class_id", "i", "j"]):
-            grams = part["grams"].tolist()
-            owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-            _, column, uses = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-            common = np.zeros((len(grams), len(grams)), np.float32)
-            order = np.argsort(column, kind="stable")
-            order = order[uses[column[order]] > 1]
-            owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
-            for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-                span = slice(*np.searchsorted(column, [low, low + 4096]))
-                held = np.zeros((len(grams), 4096), np.float32)
-                held[owner[span], column[span] - low] = 1
-                common += held @ held.T
-            size = np.array([len(g) for g in grams], np.float32)
-            alike = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-3 / max(1.0, float(size.max()))
-            np.fill_diagonal(alike, False)
-            if i != j:  # pairs within one block are counted where the block meets itself
-                own = part["own"].to_numpy()
-                alike &= own[:, None] != own[None, :]
-            found.append(pd.DataFrame({"twin": part["twin"], "more": alike @ part["copies"].to_numpy()}))
-        return pd.concat(found)
-
-    return (rows.withColumn("task", F.pmod(F.xxhash64("class_id", "i", "j"), F.lit(1024)))
-            .groupBy("task").applyInPandas(count, "twin long, more long")
-            .groupBy("twin").agg(F.sum("more").alias("more")))
