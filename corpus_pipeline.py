@@ -36,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each class of near duplicates."""
-    later = similar.near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
+    later = similar.similarity_join(docs).where("doc_id != class_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
