@@ -33,7 +33,8 @@ ANCHOR = 24
 REACH = WINDOW - ANCHOR  # how far before its anchor a window can begin
 CONTEXT = WINDOW + REACH
 BUCKET_BYTES = 1 << 24
-SORT_SYMBOLS = 1 << 20
+_DEALT = "texts int, keys binary, values binary"
+SORT_SYMBOLS = 1 << 13  # sorting is fastest while its lists fit into the processor's cache
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -81,7 +82,31 @@ def _list_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInPandas(run, "bucket int, keys array<long>, counts array<int>, anchors binary")
 
 
-def _shared_anchors(listed: DataFrame) -> DataFrame:
+def _by_text(keys: np.ndarray, values: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Values of many texts as a few rows, one for each bucket of texts."""
+    bucket = keys.view(np.uint64) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    return pd.DataFrame({"texts": np.arange(buckets), "keys": [keys[p].tobytes() for p in parts],
+                         "values": [values[p].tobytes() for p in parts]})
+
+
+def _gathered(dealt: DataFrame, size: int, name: str) -> DataFrame:
+    """One row for each text with all its values, ``size`` bytes each, from rows of ``_by_text``."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        keys = np.frombuffer(b"".join(group["keys"]), np.int64)
+        values = np.frombuffer(b"".join(group["values"]), f"V{size}")
+        order = np.argsort(keys, kind="stable")
+        keys, values = keys[order], values[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))[:len(keys)]
+        ends = np.append(starts[1:], len(keys))
+        return pd.DataFrame({"key": keys[starts], name: [values[a:b].tobytes() for a, b in zip(starts, ends)]})
+
+    return dealt.groupBy("texts").applyInPandas(run, f"key long, {name} binary")
+
+
+def _shared_anchors(listed: DataFrame, buckets: int) -> DataFrame:
     """For each text the anchors that another text has too."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         anchors = np.frombuffer(b"".join(group["anchors"]), np.uint32)
@@ -93,13 +118,9 @@ def _shared_anchors(listed: DataFrame) -> DataFrame:
         shared = np.repeat(keys[starts] != keys[starts + sizes - 1], sizes)
         repeated = np.concatenate([[False], (anchors[1:] == anchors[:-1]) & (keys[1:] == keys[:-1])])
         anchors, keys = anchors[shared & ~repeated], keys[shared & ~repeated]
-        order = np.argsort(keys, kind="stable")
-        anchors, keys = anchors[order], keys[order]
-        cuts = np.flatnonzero(np.diff(keys)) + 1
-        starts = np.concatenate([[0], cuts]).astype(np.int64)[:len(keys)]
-        return pd.DataFrame({"key": keys[starts], "anchors": [x.tobytes() for x in np.split(anchors, cuts)][:len(starts)]})
+        return _by_text(keys, anchors, buckets)
 
-    return listed.groupBy("bucket").applyInPandas(run, "key long, anchors binary")
+    return _gathered(listed.groupBy("bucket").applyInPandas(run, _DEALT), 4, "anchors")
 
 
 def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
@@ -117,7 +138,7 @@ def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
                 shared = np.zeros(len(at), bool)
                 cuts = np.searchsorted(owner, np.arange(len(part) + 1))
                 for a, b, anchors in zip(cuts[:-1], cuts[1:], part["anchors"]):
-                    shared[a:b] = np.isin(low[a:b], np.frombuffer(b"".join(anchors), np.uint32))
+                    shared[a:b] = np.isin(low[a:b], np.frombuffer(anchors, np.uint32))
                 at, owner, hashes = at[shared], owner[shared], hashes[shared]
                 bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
@@ -155,31 +176,34 @@ def _first_documents(rows: np.ndarray) -> np.ndarray:
     first = np.repeat(rows["doc"][kinds][:, None], REACH + 1, axis=1)
     _, number, alike = np.unique(anchor[new], return_inverse=True, return_counts=True)
     several = np.flatnonzero(alike[number] > 1)
-    start = 0
+    several = several[np.argsort(number[several], kind="stable")]
+    width, start = 2 * REACH + 2, 0
     while start < len(several):
-        end = min(start + SORT_SYMBOLS // CONTEXT, len(several))
+        end = min(start + SORT_SYMBOLS // width, len(several))
         while end < len(several) and number[several[end]] == number[several[end - 1]]:
             end += 1  # the surroundings of one anchor are sorted together
         part = several[start:end]
         start = end
-        context = np.zeros((len(part), CONTEXT + 1), np.int16)
-        context[:, :-1] = rows["context"][kinds[part]].astype(np.int16) + 1
-        place = np.arange(CONTEXT + 1)
+        # The anchor itself is equal, so one symbol stands for it; a zero ends what is around it.
         low, high = rows["low"][kinds[part]].astype(int), rows["high"][kinds[part]].astype(int)
+        place, context = np.arange(CONTEXT), rows["context"][kinds[part]].astype(np.int64) + 1
         context[(place < low[:, None]) | (place >= high[:, None])] = 0
-        suffix = np.array(sort_suffixes(context.reshape(-1).tolist()), np.int64)
-        row, offset = np.divmod(suffix, CONTEXT + 1)
-        full = (offset >= low[row]) & (offset + WINDOW <= high[row])
+        symbols = np.zeros((len(part), width), np.int64)
+        symbols[:, :REACH], symbols[:, REACH + 1:-1] = context[:, :REACH], context[:, WINDOW:]
+        symbols[:, REACH] = 257 + number[part]
+        suffix = np.array(sort_suffixes(symbols.reshape(-1).tolist()), np.int64)
+        row, offset = np.divmod(suffix, width)
+        full = (offset >= low[row]) & (offset + WINDOW <= high[row]) & (offset <= REACH)
         suffix, row, offset = suffix[full], row[full], offset[full]
         if len(suffix):
-            window = np.lib.stride_tricks.sliding_window_view(context.reshape(-1), WINDOW)
+            window = np.lib.stride_tricks.sliding_window_view(symbols.reshape(-1), REACH + 1)
             differs = np.concatenate([[True], (window[suffix[1:]] != window[suffix[:-1]]).any(axis=1)])
             least = np.minimum.reduceat(rows["doc"][kinds[part]][row], np.flatnonzero(differs))
             first[part[row], offset] = least[np.cumsum(differs) - 1]
     return first[kind]
 
 
-def _covered(surroundings: DataFrame) -> DataFrame:
+def _covered(surroundings: DataFrame, buckets: int) -> DataFrame:
     """The stretches of each text that an earlier document has: starts and ends in bytes, as pairs."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         rows = np.frombuffer(b"".join(group["rows"]), _ROW)
@@ -189,13 +213,9 @@ def _covered(surroundings: DataFrame) -> DataFrame:
         row, start = np.nonzero(known[:, 1:] & ~known[:, :-1])
         _, end = np.nonzero(~known[:, 1:] & known[:, :-1])
         spans = np.stack([rows["at"][row] + start, rows["at"][row] + end - 1 + WINDOW], axis=1).astype("<i4")
-        order = np.argsort(rows["key"][row], kind="stable")
-        keys, spans = rows["key"][row][order], spans[order]
-        cuts = np.flatnonzero(np.diff(keys)) + 1
-        starts = np.concatenate([[0], cuts]).astype(np.int64)[:len(keys)]
-        return pd.DataFrame({"key": keys[starts], "spans": [x.tobytes() for x in np.split(spans, cuts)][:len(starts)]})
+        return _by_text(rows["key"][row], spans, buckets)
 
-    return surroundings.groupBy("bucket").applyInPandas(run, "key long, spans binary")
+    return _gathered(surroundings.groupBy("bucket").applyInPandas(run, _DEALT), 8, "spans")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -214,12 +234,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     owners = stored(known.groupBy("key").agg(F.min("doc_id").alias("first"), F.sum(F.octet_length("text")).alias("n")),
                     "distinct-texts")
     buckets = max(8, math.ceil((owners.agg(F.sum("n")).first()[0] or 0) / BUCKET_BYTES))
-    shared = (_shared_anchors(_list_anchors(known, buckets))
-              .groupBy("key").agg(F.collect_list("anchors").alias("anchors")))
+    shared = _shared_anchors(_list_anchors(known, buckets), buckets)
     shared = stored(owners.select("key", "first").join(shared, "key"), "shared-anchors")
     parts = known.join(shared, "key").where(F.col("doc_id") == F.col("first"))
-    spans = (_covered(_surroundings(parts.select("key", "doc_id", "text", "anchors"), buckets))
-             .groupBy("key").agg(F.collect_list("spans").alias("spans")))
+    spans = _covered(_surroundings(parts.select("key", "doc_id", "text", "anchors"), buckets), buckets)
     found = stored(owners.select("key", "first").join(spans, "key", "left"), "repeated-spans")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -228,7 +246,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for text, copy, spans in zip(batch["text"], batch["copy"], batch["spans"]):
                 data = np.frombuffer(text.encode(), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int64)
-                pairs = np.frombuffer(b"".join(spans), "<i4").reshape(-1, 2) if spans is not None else np.zeros((0, 2), int)
+                pairs = np.frombuffer(spans, "<i4").reshape(-1, 2) if spans is not None else np.zeros((0, 2), int)
                 if copy:
                     pairs = np.array([[0, len(data)]])
                 np.add.at(edge, pairs[:, 0], 1)
