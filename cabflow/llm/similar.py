@@ -30,6 +30,7 @@ THRESHOLD = 0.8
 TARGET_RECALL = 0.9999
 MAX_HASHES = 128
 BLOCK = 512
+BLOCK_NGRAMS = 1 << 18
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -110,15 +111,17 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
 def _compare(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare all sets within each group: rows ``id``, ``links``, ``linked`` for every set and block of its group.
 
-    ``groups`` has ``id``, ``group`` and ``copies``. Large groups are cut into
+    ``groups`` has ``id``, ``group``, ``size`` and ``copies``. Large groups are cut into
     blocks, and each pair of blocks is compared in one task by counting common
     n-grams. ``links`` counts similar documents; ``linked`` is the smallest id
     that similar pairs of the two blocks connect the set with.
     """
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = groups.groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
     rows = (groups.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("id", "copies", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+            .select("id", "copies", "group", "own", F.least("own", "other").alias("i"),
+                    F.greatest("own", "other").alias("j")))
 
     def common_ngrams(grams: list[np.ndarray]) -> np.ndarray:
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
@@ -173,19 +176,21 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRA
     # Documents with equal sets count as one from here on, under the smallest id.
     same = ["size", "d1", "d2"]
     twins = signed.groupBy(*same).agg(F.min("id").alias("twin"))
-    copies = stored(signed.select("id", *same).join(twins, same).groupBy("id").agg(F.min("twin").alias("twin")), "copies")
+    copies = stored(signed.select("id", *same).join(twins, same).groupBy("id")
+                    .agg(F.min("twin").alias("twin"), F.first("size").alias("size")), "copies")
     entries = (signed.join(copies.where("id = twin").select("id"), "id", "left_semi")
                .select("id", F.explode("bands").alias("bucket")))
     met = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     # Whatever shares a band is compared within one group, found by linking each bucket to its first member.
     groups = stored(connected_components(entries.join(met, "bucket").select("id", "first")), "candidate-groups")
     sets = _sets(texts.join(groups.select("id"), "id", "left_semi"), n).dropDuplicates(["id"])
-    counts = copies.groupBy("twin").agg(F.count("*").alias("copies")).withColumnRenamed("twin", "id")
-    groups = groups.join(counts, "id").select("id", F.col("component").alias("group"), "copies")
+    counts = copies.groupBy(F.col("twin").alias("id")).agg(F.count("*").alias("copies"), F.max("size").alias("size"))
+    groups = groups.join(counts, "id").select("id", F.col("component").alias("group"), "size", "copies")
     compared = stored(_compare(groups, sets, threshold), "compared-sets")
     classes = connected_components(compared.select("id", "linked")).toDF("twin", "class_id")
     links = compared.groupBy("id").agg(F.sum("links").alias("links")).toDF("twin", "links")
-    found = (copies.join(counts.toDF("twin", "copies"), "twin").join(classes, "twin", "left").join(links, "twin", "left")
+    found = (copies.select("id", "twin").join(counts.select(F.col("id").alias("twin"), "copies"), "twin")
+             .join(classes, "twin", "left").join(links, "twin", "left")
              .select(F.col("id").alias("doc_id"), F.coalesce("class_id", "twin").alias("class_id"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
