@@ -64,7 +64,8 @@ def _hash_lines(docs: DataFrame, min_words: int, min_near: int) -> DataFrame:
                 near = np.stack(halves, axis=1)
                 yield pd.DataFrame({"doc_id": ids[piece][text], "line": line,
                                     "whole": _ranges(words, start, end).view(np.int64),
-                                    "halves": [h if k >= min_near else h[:0] for h, k in zip(near, n)]})
+                                    "halves": pd.Series([h if k >= min_near else h[:0] for h, k in zip(near, n)],
+                                                        dtype=object)})
 
     return docs.mapInPandas(run, "doc_id long, line int, whole long, halves array<long>")
 
