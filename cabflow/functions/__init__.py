@@ -19,4 +19,5 @@ from cabflow.functions.columns import (
     to_int,
     trip_duration_minutes,
     vendor_name,
+    wall_time,
 )

@@ -91,6 +91,19 @@ def row_hash_bytes(columns: Sequence[Column | str], separator: str = "") -> Colu
     return F.unhex(F.md5(_text_join(columns, separator)))
 
 
+def wall_time(value) -> Column:
+    """A zone-less timestamp from a datetime, a date or text.
+
+    ``F.lit`` of a datetime is an instant in the time zone of the Python
+    process, so a filter built on it would depend on the machine.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if getattr(value, "tzinfo", None) is not None:
+        raise ValueError(f"expected a time without zone, got {value!r}")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def epoch_minutes(ts: Column | str) -> Column:
     """Whole minutes since 1970 of a zone-less timestamp, floored."""
     seconds = F.timestamp_diff("SECOND", F.expr(_EPOCH), _col(ts))

@@ -19,8 +19,12 @@ def _built(spark: SparkSession, data_dir: str) -> plan.BuiltWarehouse:
 
 
 def run_build_warehouse(spark: SparkSession, data_dir: str, window: tuple | None = None,
-                        strict: bool = False) -> DataFrame:
-    """Build every model in order, run the declared tests, report rows per model."""
+                        strict: bool = True) -> DataFrame:
+    """Build every model in order, run the declared tests, report rows per model.
+
+    The build fails when a test fails, after all results are stored and logged;
+    with ``strict=False`` it only logs them.
+    """
     configure(spark)
     return plan.build_warehouse(RawTrips.load(spark, data_dir),
                                 Warehouse.fresh(spark, DATABASE), window, strict)
@@ -51,9 +55,10 @@ def run_revenue_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.unique_combination_violations(_built(spark, data_dir).tables)
 
 
-def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 35 declared tests with failures and status."""
-    return plan.quality_report(_built(spark, data_dir).tables)
+def run_quality_report(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
+    """All 35 declared tests with failures and status; a failed test fails the job unless ``strict`` is off."""
+    built = _built(spark, data_dir)
+    return plan.checked_report(built, strict)
 
 
 def run_fact_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:

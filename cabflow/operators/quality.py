@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.functions import wall_time
 from cabflow.session import broadcast_if_small
 
 
@@ -109,7 +110,7 @@ def source_freshness(df: DataFrame, ts: str, now, warn_hours: float = 24,
     'error' above ``error_hours`` or when there is no value, 'warn' above
     ``warn_hours``, else 'pass'. One aggregation over the column.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = wall_time(now)
     latest = df.agg(F.max(ts).alias("latest"))
     age = (F.timestamp_diff("MICROSECOND", F.col("latest"), now_col).cast("double")
            / F.lit(3_600_000_000.0))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions import day_of, month_of
+from cabflow.functions import day_of, month_of, wall_time
 from cabflow.operators.staging import between_times, in_period
 from cabflow.session import broadcast_if_small
 
@@ -60,7 +60,7 @@ def vendors_between(trips: DataFrame, ts: str, low, high, vendor: str = "VendorI
     """
     df = trips
     if partition_date is not None:
-        df = df.where(F.col(partition_date).between(F.to_date(F.lit(low)), F.to_date(F.lit(high))))
+        df = df.where(F.col(partition_date).between(F.to_date(wall_time(low)), F.to_date(wall_time(high))))
     return between_times(df, ts, low, high).select(vendor).distinct()
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions import to_amount, to_int
+from cabflow.functions import to_amount, to_int, wall_time
 
 YELLOW_STAGED = [
     "vendor_id", "rate_code_id", "pickup_location_id", "dropoff_location_id",
@@ -39,12 +39,12 @@ _AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"]
 def in_period(df: DataFrame, ts: str, start, end) -> DataFrame:
     """Rows with ``start <= ts < end`` (half-open)."""
     c = F.col(ts)
-    return df.where((c >= F.lit(start)) & (c < F.lit(end)))
+    return df.where((c >= wall_time(start)) & (c < wall_time(end)))
 
 
 def between_times(df: DataFrame, ts: str, low, high) -> DataFrame:
     """Rows with ``low <= ts <= high`` (closed); NULL never matches."""
-    return df.where(F.col(ts).between(F.lit(low), F.lit(high)))
+    return df.where(F.col(ts).between(wall_time(low), wall_time(high)))
 
 
 def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:

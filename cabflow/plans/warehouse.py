@@ -229,6 +229,17 @@ def materialize(raw: RawTrips, wh: Warehouse, window: tuple | None = None) -> Bu
     return BuiltWarehouse(wh, t)
 
 
+def checked_report(built: BuiltWarehouse, strict: bool) -> DataFrame:
+    """Run all tests and store their report; then log failures or, if ``strict``, raise them."""
+    report = built.warehouse.replace(quality_report(built.tables), "data_test_results")
+    failed = [r.test_name for r in report.where(F.col("status") == "fail").select("test_name").collect()]
+    if failed and strict:
+        raise DataTestFailure(report, failed)
+    if failed:
+        log.error("data tests failed: %s", ", ".join(failed))
+    return report
+
+
 def build_warehouse(raw: RawTrips, wh: Warehouse, window: tuple | None = None,
                     strict: bool = True) -> DataFrame:
     """Build, test and report row counts per model.
@@ -238,11 +249,5 @@ def build_warehouse(raw: RawTrips, wh: Warehouse, window: tuple | None = None,
     and the row counts returned.
     """
     built = materialize(raw, wh, window)
-    report = built.warehouse.replace(quality_report(built.tables), "data_test_results")
-    failed = [r.test_name for r in report.where(F.col("status") == "fail")
-                                          .select("test_name").collect()]
-    if failed:
-        if strict:
-            raise DataTestFailure(report, failed)
-        log.error("data tests failed: %s", ", ".join(failed))
+    checked_report(built, strict)
     return built.row_counts()

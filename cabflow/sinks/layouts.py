@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.functions import wall_time
 from cabflow.sinks.catalog import Warehouse
 
 
@@ -39,7 +40,8 @@ def in_date_range(table: DataFrame, ts: str, low, high, date_col: str,
     Spark cannot infer the partition predicate from one on ``ts``, so it
     is added here; only partitions that can hold matching rows are read.
     """
-    dates = F.col(date_col).between(F.to_date(F.lit(low)), F.to_date(F.lit(high)))
+    low, high = wall_time(low), wall_time(high)
+    dates = F.col(date_col).between(F.to_date(low), F.to_date(high))
     c = F.col(ts)
-    rows = c.between(F.lit(low), F.lit(high)) if closed else (c >= F.lit(low)) & (c < F.lit(high))
+    rows = c.between(low, high) if closed else (c >= low) & (c < high)
     return table.where(dates & rows)

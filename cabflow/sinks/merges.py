@@ -51,11 +51,12 @@ def upsert_partitions(batch: DataFrame, wh: Warehouse, name: str, key: str,
     the table first; stored columns are never dropped.
     """
     if not wh.exists(name):
-        return wh.replace(batch, name, partition_by=[partition_col])
+        return wh.replace(batch.hint("rebalance", partition_col), name, partition_by=[partition_col])
+    batch = wh.replace(batch, f"{name}__batch")  # computed once, read three times
     add_new_columns(wh, name, batch)
     target = wh.table(name)
     current = target.where(touched_partitions(batch, partition_col))
     merged = merge.upsert(current, batch, key).select(*target.columns)
     staged = wh.replace(merged, f"{name}__merge_staging")
-    staged.write.insertInto(wh.qualified(name), overwrite=True)
+    staged.hint("rebalance", partition_col).write.insertInto(wh.qualified(name), overwrite=True)
     return wh.table(name)

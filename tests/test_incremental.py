@@ -10,7 +10,7 @@ from cabflow.jobs import incremental as jobs
 from cabflow.jobs import incremental_sql
 from cabflow.jobs.warehouse_sql import MODEL_CTES
 from cabflow.operators import merge
-from conftest import assert_same_bag, duck
+from expected import assert_same_bag, duck
 
 CASES = [
     (jobs.run_fact_trips_incremental, incremental_sql.FACT_TRIPS_INCREMENTAL_SQL),

@@ -8,7 +8,7 @@ from cabflow.operators.reports import vendors_between
 from cabflow.sinks import layouts
 from cabflow.sinks.catalog import Warehouse
 from cabflow.sources.tables import read_table
-from conftest import assert_same_bag, duck
+from expected import assert_same_bag, duck
 
 
 def test_partitioned_by_day(spark, sf_mid):

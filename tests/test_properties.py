@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from cabflow.operators import trips
 from cabflow.plans.models import Models
 from cabflow.sources.tables import RawTrips
-from conftest import assert_same_bag
+from expected import assert_same_bag
 
 
 def test_mart_survives_repartitioning(spark, sf_small):

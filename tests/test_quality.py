@@ -7,7 +7,7 @@ import pytest
 from cabflow.jobs import quality as jobs
 from cabflow.jobs import quality_sql
 from cabflow.operators import quality, trips
-from conftest import assert_same_bag, duck
+from expected import assert_same_bag, duck
 
 CASES = [
     (jobs.run_not_null_violations, quality_sql.NOT_NULL_VIOLATIONS_SQL),
@@ -22,7 +22,9 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_quality_job_matches_sql(spark, sf_mid, job, sql):
-    assert_same_bag(job(spark, sf_mid), duck(sf_mid, sql))
+    # The given trips always fail a relationship test, so the jobs that test may not be strict here.
+    tests = job in (jobs.run_build_warehouse, jobs.run_quality_report)
+    assert_same_bag(job(spark, sf_mid, **({"strict": False} if tests else {})), duck(sf_mid, sql))
 
 
 def test_fact_contract_matches_sql(spark, sf_mid):

@@ -8,7 +8,7 @@ import pytest
 
 from cabflow.jobs import replies as jobs
 from cabflow.jobs import replies_sql
-from conftest import assert_same_bag, duck
+from expected import assert_same_bag, duck
 
 
 def _replies(sf_dir, endpoint):

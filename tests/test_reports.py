@@ -3,7 +3,7 @@
 import pytest
 
 from cabflow.jobs import reports, reports_sql
-from conftest import assert_same_bag, duck
+from expected import assert_same_bag, duck
 
 CASES = [
     (reports.run_short_trip_count, reports_sql.SHORT_TRIP_COUNT_SQL),

@@ -6,7 +6,7 @@ import pandas as pd
 from cabflow.jobs import retrieval as jobs
 from cabflow.jobs import retrieval_sql
 from cabflow.retrieval import embed, neighbours, prompts
-from conftest import assert_same_bag, duck
+from expected import assert_same_bag, duck
 
 
 def _brute_knn(ids, vecs, k):

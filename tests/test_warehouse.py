@@ -3,7 +3,7 @@
 import pytest
 
 from cabflow.jobs import warehouse, warehouse_sql
-from conftest import assert_same_bag, duck
+from expected import assert_same_bag, duck
 
 CASES = [
     (warehouse.run_stage_yellow, warehouse_sql.STAGE_YELLOW_SQL),
