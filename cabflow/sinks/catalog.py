@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.session import fresh_workspace, workspace
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -107,7 +108,13 @@ class Warehouse:
         writer = df.write.mode("overwrite").format("parquet").option("path", self._new_version(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
+        # A static write marks its folder as complete; the mode must not stick to the table.
+        mode = self.spark.conf.get(_OVERWRITE_MODE)
+        self.spark.conf.set(_OVERWRITE_MODE, "static")
+        try:
+            writer.saveAsTable(self.qualified(name))
+        finally:
+            self.spark.conf.set(_OVERWRITE_MODE, mode)
         return self.table(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:

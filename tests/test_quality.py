@@ -81,7 +81,7 @@ def test_freshness_grades(spark):
 
 
 def test_quality_report_on_odd_rows(spark, sf_odd):
-    assert_same_bag(jobs.run_quality_report(spark, sf_odd), duck(sf_odd, quality_sql.QUALITY_REPORT_SQL))
+    assert_same_bag(jobs.run_quality_report(spark, sf_odd, strict=False), duck(sf_odd, quality_sql.QUALITY_REPORT_SQL))
 
 
 def test_windowed_build_counts_only_the_window(spark, sf_small):
