@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.stored import stored
 from cabflow.llm.words import _power_tables, hash_words, in_pieces, mix
-from cabflow.session import ship_package
+from cabflow.llm.workers import prepare_workers
 
 MIN_WORDS = 4
 MIN_WORDS_NEAR = 8
@@ -106,7 +106,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near: int =
     fewer than ``min_words`` words always stay; those of fewer than ``min_near``
     go only for exact repeats. Rows without ``doc_id`` neither drop nor cause drops.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     place = F.struct("doc_id", "line")
     hashed = stored(_hash_lines(docs.where("doc_id is not null"), min_words, min_near), "line-hashes")
@@ -118,10 +118,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near: int =
     met = halves.groupBy("half").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("half")
     lines = halves.join(met, "half").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     variants = stored(_neighbourhoods(docs.join(lines, "doc_id")), "line-neighbourhoods")
-    replaced = variants.groupBy("key", "place").agg(F.min(place).alias("alike"))
+    replaced = variants.groupBy("key", "place").agg(F.min(place).alias("alike"), F.count("*").alias("n"))
     whole = F.col("place") == _WHOLE
     resized = replaced.groupBy("key").agg(F.min(F.when(whole, F.col("alike"))).alias("shorter"),
-                                          F.min(F.when(~whole, F.col("alike"))).alias("longer"))
+                                          F.min(F.when(~whole, F.col("alike"))).alias("longer"),
+                                          F.sum("n").alias("met")).where("met > 1")
     shared = replaced.join(resized, "key").select("key", "place", F.least(
         "alike", F.when(whole, F.col("longer")).otherwise(F.col("shorter"))).alias("earliest"))
     near = variants.join(shared, ["key", "place"]).where(place > F.col("earliest")).select("doc_id", "line")
