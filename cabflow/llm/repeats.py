@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from cabflow.llm.stored import stored
 from cabflow.llm.suffixes import sort_suffixes
 from cabflow.llm.words import _power_tables, in_pieces, mix
-from cabflow.session import ship_package
+from cabflow.llm.workers import prepare_workers
 
 WINDOW = 50
 ANCHOR = 24
 REACH = WINDOW - ANCHOR  # how far before its anchor a window can begin
 CONTEXT = WINDOW + REACH
 BUCKET_BYTES = 1 << 24
+CACHED_BYTES = 1 << 16
 _DEALT = "texts int, keys binary, values binary"
 SORT_SYMBOLS = 1 << 13  # sorting is fastest while its lists fit into the processor's cache
 
@@ -50,17 +51,26 @@ def _anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     """All bytes of a batch, where its texts begin, and the places and hashes of their anchors."""
     bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    if len(data) < WINDOW:
-        return data, bounds, np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for piece in in_pieces(texts, CACHED_BYTES):
+        start, end = bounds[piece.start], bounds[piece.stop]
+        if end - start >= WINDOW:
+            at, hashes = _choose_anchors(data[start:end], bounds[piece.start + 1:piece.stop] - start)
+            places.append(at + start)
+            found.append(hashes)
+    return data, bounds, np.concatenate(places), np.concatenate(found)
+
+
+def _choose_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     power, inverse = _power_tables(len(data) + 1)
     total = np.concatenate([[np.uint64(0)], np.add.accumulate((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)])])
     hashes = mix((total[ANCHOR:] - total[:-ANCHOR]) * inverse[:len(data) - ANCHOR + 1])
     least = _sliding(hashes, REACH + 1, np.minimum)
-    for end in bounds[1:-1]:  # no window crosses the end of a text
+    for end in ends:  # no window crosses the end of a text
         least[max(0, end - WINDOW + 1):end] = 0
     padded = np.concatenate([np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)])
     at = np.flatnonzero(_sliding(padded, REACH + 1, np.maximum) == hashes)
-    return data, bounds, at, hashes[at]
+    return at, hashes[at]
 
 
 def _list_anchors(docs: DataFrame, buckets: int) -> DataFrame:
@@ -227,7 +237,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``doc_id`` lose nothing and take nothing from others, and neither do rows of
     the same ``doc_id`` from each other.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("text"))
     known = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))

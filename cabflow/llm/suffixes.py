@@ -32,6 +32,28 @@ def sort_suffixes(symbols: list[int]) -> list[int]:
     g = len(names) - 1
     while g >= 0:
         own = members[g]
+        if size[g] == 1:
+            i = own[0] if len(own) == 1 else next(i for i in own if group[i] == g)
+            finished.append([i])
+            done[i] = 1
+            j = i - 1
+            while j >= 0 and done[j]:
+                j = previous[j]
+            previous[i] = j
+            if j >= 0:
+                length[j] += length[i]
+                h = group[j]
+                if size[h] > 1:
+                    size[h] -= 1
+                    group[j] = new = len(members)
+                    members.append([j])
+                    size.append(1)
+                    lower.append(h)
+                    upper.append(upper[h])
+                    lower[upper[h]] = new  # there is always a group above: the one in hand
+                    upper[h] = new
+            g = lower[g]
+            continue
         if len(own) != size[g]:
             own = [i for i in own if group[i] == g]
         if len(own) > 1:
