@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.words import _power_tables, hash_words, in_pieces, window_hashes
-from cabflow.session import ship_package
+from cabflow.llm.workers import prepare_workers
 
 MIN_MATCH = 5
 THRESHOLD = 0.5
@@ -139,7 +139,7 @@ def leaks_in(text: Column, benchmark: DataFrame, min_match: int = MIN_MATCH, thr
     The items go to the tasks in blocks of bounded size, one matcher for each
     block, so a benchmark of any size fits.
     """
-    ship_package(benchmark.sparkSession)
+    prepare_workers(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
     own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.forest import Forest
 from cabflow.llm.stored import stored
-from cabflow.session import ship_package
+from cabflow.llm.workers import prepare_workers
 
 TREES = 16
 SAMPLE_ROWS = 8192
@@ -45,7 +45,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
     in one task, large leaves in several.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("v"),
                           F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("vec_id").isNotNull() & _usable(F.col("v")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cabflow.llm.components import connected_components
 from cabflow.llm.stored import stored
 from cabflow.llm.words import hash_words, in_pieces, window_hashes
-from cabflow.session import ship_package
+from cabflow.llm.workers import prepare_workers
 
 NGRAM_WORDS = 5
 THRESHOLD = 0.8
@@ -169,7 +169,7 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRA
     count as one document with one of the texts.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
     bands, rows = choose_bands(threshold, TARGET_RECALL)
     signed = stored(_signatures(texts, n, bands, rows), "signatures")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.words import in_pieces
-from cabflow.session import ship_package
+from cabflow.llm.workers import prepare_workers
 
 BLOCK = 128
 PERCENTILE = 90
@@ -159,7 +159,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     comes first. Each task writes a range of documents as segments of about
     ``segment_ids`` ids; a document is never cut.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,7 +202,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "start": row.before + bounds[:-1],
                                     "ids": [ids[4 * a:4 * b] for a, b in zip(bounds[:-1], bounds[1:])]})
 
-    ship_package(spark)
+    prepare_workers(spark)
     segments = spark.read.parquet(path)
     earlier = (Window.unboundedPreceding, -1)
     # One row for each written part: their running total is small whatever the corpus.
