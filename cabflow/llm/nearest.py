@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.forest import Forest
-from cabflow.llm.stored import stored
 from cabflow.llm.workers import prepare_workers
 
-TREES = 16
+TREES = 2
 SAMPLE_ROWS = 8192
-SAMPLE_PER_LEAF = 32
-SEARCH_FACTOR, SEARCH_POWER = 8.0, 0.8
-SLICE_ROWS = 8192
+SAMPLE_PER_LEAF = 128
+SEARCH_FACTOR, SEARCH_POWER = 6.0, 0.85
+SLICE_ROWS, SLICE_QUERIES = 8192, 1 << 17
+COMPARED_PAIRS = 1 << 20
 
 
 def _usable(vector: Column) -> Column:
@@ -26,6 +26,27 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _nearest(queries: np.ndarray, asked: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` rows of ``matrix`` nearest to each query, other than the query's own, with exact distances."""
+    lengths = np.einsum("ij,ij->i", matrix, matrix)
+    near = lengths - 2 * asked @ matrix.T
+    near[queries[:, None] == ids] = np.inf
+    last = min(k, len(ids)) - 1
+    limit = np.partition(near, last, axis=1)[:, last]
+    # The quick form above is off by rounding: what it puts near the limit is measured exactly.
+    slack = 1e-9 * (1 + lengths.max() + np.einsum("ij,ij->i", asked, asked))
+    row, column = np.nonzero((near <= (limit + slack)[:, None]) & (near < np.inf))
+    score = np.empty(len(row))
+    for at in range(0, len(row), 1 << 16):
+        span = slice(at, at + (1 << 16))
+        gap = matrix[column[span]] - asked[row[span]]
+        score[span] = np.sqrt(np.einsum("ij,ij->i", gap, gap))
+    order = np.lexsort((ids[column], score, row))
+    row, column, score = row[order], column[order], score[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return pd.DataFrame({"query_id": queries[row[best]], "vec_id": ids[column[best]], "score": score[best]})
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees: int = TREES,
                        sample_rows: int = SAMPLE_ROWS, search_factor: float = SEARCH_FACTOR) -> DataFrame:
     """The ``k`` nearest other vectors of every row that ``queries`` selects.
@@ -39,10 +60,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
 
     The trees are fitted on at most ``sample_rows`` rows, and every row is put
     into a leaf of each. A query visits leaves, best first over all trees, until
-    they hold ``search_factor * rows ** 0.8`` rows (a row counts once for each
+    they hold ``search_factor * rows ** 0.85`` rows (a row counts once for each
     tree). Vectors without any structure need that many for a recall above 0.9;
-    clustered ones do with a smaller factor. Each leaf's rows meet its queries
-    in one task, large leaves in several.
+    clustered ones do with a smaller factor. Each tree sends every vector over
+    the network once, so few trees with many visits cost less than many trees.
+    A leaf's rows meet its queries in slices of bounded size.
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
@@ -64,43 +86,45 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
                 yield batch.assign(leaves=list(leaves.astype(np.int32)))
 
     kind = rows.schema["v"].dataType.simpleString()
-    indexed = stored(rows.mapInPandas(place, f"vec_id long, v {kind}, asks boolean, leaves array<int>"), "forest-index")
-    leaf = indexed.select("vec_id", "v", F.posexplode("leaves").alias("tree", "leaf"))
+    leaf = (rows.mapInPandas(place, f"vec_id long, v {kind}, asks boolean, leaves array<int>")
+            .select("vec_id", "v", F.posexplode("leaves").alias("tree", "leaf")))
     sizes = np.zeros((trees, 1 << forest.depth), np.int64)
     for row in leaf.groupBy("tree", "leaf").count().collect():  # as many rows as the forest has leaves
         sizes[row["tree"], row["leaf"]] = row["count"]
+    slices = np.maximum(-(-sizes // SLICE_ROWS), 1)
     wanted = max(int(search_factor * usual["count"] ** SEARCH_POWER), k + 1)
+    asking = rows.where("asks").select("vec_id", "v")
+    query_slices = -(-asking.count() // SLICE_QUERIES) or 1
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query, vector in zip(batch["vec_id"], batch["v"]):
                 found = shared.value.search(np.asarray(vector, np.float32), sizes, wanted)
-                found = [(t, leaf, part) for t, leaf in found for part in range(-(-int(sizes[t, leaf]) // SLICE_ROWS))]
-                yield pd.DataFrame(found, columns=["tree", "leaf", "part"]).assign(vec_id=query)
+                found = [(t, leaf, part) for t, leaf in found for part in range(slices[t, leaf])]
+                yield pd.DataFrame(found, columns=["tree", "leaf", "part"]).assign(vec_id=query, v=[vector] * len(found))
 
-    visits = (indexed.where("asks").select("vec_id", "v").mapInPandas(visit, "tree int, leaf int, part int, vec_id long")
-              .join(indexed.where("asks").select("vec_id", "v"), "vec_id"))
-    parts = F.array(*(F.array(*(F.lit(-(-int(n) // SLICE_ROWS) or 1) for n in tree)) for tree in sizes))
-    leaf = leaf.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.get(F.get(parts, F.col("tree")), F.col("leaf"))).cast("int"))
+    visits = (asking.mapInPandas(visit, f"tree int, leaf int, part int, vec_id long, v {kind}")
+              .withColumn("query_part", F.pmod(F.xxhash64("vec_id"), F.lit(query_slices)).cast("int")))
+    parts = F.array(*(F.array(*(F.lit(int(n)) for n in tree)) for tree in slices))
+    part = F.pmod(F.xxhash64("vec_id"), F.get(F.get(parts, F.col("tree")), F.col("leaf"))).cast("int")
+    leaf = (leaf.withColumn("part", part)
+            .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_slices - 1)))))
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(asking) and len(held):
+            # Of equal vectors only those with the smallest ids can be among the nearest, besides the query itself.
+            held = held.assign(bytes=[v.tobytes() for v in held["v"]]).drop_duplicates(["vec_id", "bytes"])
+            held = held.sort_values("vec_id")
+            held = held[held.groupby("bytes").cumcount() <= k]
             ids, matrix = held["vec_id"].to_numpy(), np.stack(held["v"]).astype(np.float64)
-            asked = np.stack(asking["v"]).astype(np.float64)
-            near = np.einsum("ij,ij->i", matrix, matrix) - 2 * asked @ matrix.T
-            near[asking["vec_id"].to_numpy()[:, None] == ids] = np.inf
-            last = np.partition(near, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-            for query, vector, row, limit in zip(asking["vec_id"], asked, near, last):
-                # The quick form above is off by rounding: what it puts near the limit is measured exactly.
-                some = np.flatnonzero((row <= limit + 1e-9 * (1 + abs(limit))) & (row < np.inf))
-                gap = matrix[some] - vector
-                score = np.sqrt(np.einsum("ij,ij->i", gap, gap))
-                best = np.lexsort((ids[some], score))[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[some][best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    key = ["tree", "leaf", "part"]
+            step = max(1, COMPARED_PAIRS // len(ids))
+            for at in range(0, len(asking), step):
+                part = asking.iloc[at:at + step]
+                found.append(_nearest(part["vec_id"].to_numpy(), np.stack(part["v"]).astype(np.float64), ids, matrix, k))
+        return pd.concat(found[1:] or found)
+
+    key = ["tree", "leaf", "part", "query_part"]
     near = (visits.groupBy(*key).cogroup(leaf.groupBy(*key))
             .applyInPandas(compare, "query_id long, vec_id long, score double")
             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
