@@ -58,7 +58,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
     those with a null id or another length than most. A repeated id counts once,
     at its smallest distance.
 
-    The trees are fitted on at most ``sample_rows`` rows, and every row is put
+    The trees are fitted on a sample of about ``sample_rows`` rows, and every row is put
     into a leaf of each. A query visits leaves, best first over all trees, until
     they hold ``search_factor * rows ** 0.85`` rows (a row counts once for each
     tree). Vectors without any structure need that many for a recall above 0.9;
@@ -75,7 +75,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("v") == usual["n"])
-    sample = np.stack(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("v").toPandas()["v"])
+    share = min(1.0, sample_rows / rows.count())
+    sample = rows.select("v") if share == 1.0 else rows.select("v").sample(share, seed=11)
+    sample = np.stack(sample.toPandas()["v"])
     forest = Forest(sample.astype(np.float32), trees, (len(sample) // SAMPLE_PER_LEAF or 1).bit_length() - 1)
     shared = spark.sparkContext.broadcast(forest)
 
