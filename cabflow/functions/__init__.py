@@ -14,7 +14,6 @@ from cabflow.functions.columns import (
     safe_cast,
     strict_cast,
     surrogate_key,
-    text_to_int,
     to_amount,
     to_int,
     trip_duration_minutes,

@@ -39,11 +39,6 @@ def to_int(c: Column | str) -> Column:
     return F.bround(_col(c), 0).cast("int")
 
 
-def text_to_int(c: Column | str, data_type: str = "int") -> Column:
-    """Text to integer through a decimal, so '1.0' reads as 1; fails on junk."""
-    return F.bround(_col(c).cast("decimal(38,9)"), 0).cast(data_type)
-
-
 def to_amount(c: Column | str) -> Column:
     """Number to ``decimal(18,3)``, rounding to three places."""
     return _col(c).cast(AMOUNT_TYPE)

@@ -104,8 +104,7 @@ def top_tip_destination(trips: DataFrame, zones: DataFrame, ts: str, origin_id:
     other ids sharing those names count too. Ties go to the smallest name.
     """
     origin = zones.where(F.col("locationid") == origin_id).select(F.col("zone").alias("_origin"))
-    targets = (zones.where(F.col("locationid").isin(candidate_ids))
-                    .select(F.col("zone").alias("_target")).distinct())
+    targets = filter_in(zones, "locationid", candidate_ids).select(F.col("zone").alias("_target")).distinct()
     routed = (in_period(trips, ts, start, end)
               .join(_zone_names(zones, "_pu", "pickup_zone"), F.col("PULocationID") == F.col("_pu"))
               .join(_zone_names(zones, "_do", "dropoff_zone"), F.col("DOLocationID") == F.col("_do"))

@@ -85,7 +85,7 @@ def stage_yellow(raw: DataFrame, window: tuple | None = None) -> DataFrame:
 
     ``window`` is an optional half-open pickup range for a sampled build.
     """
-    df = raw.where(F.col("VendorID").isNotNull())
+    df = require_not_null(raw, ["VendorID"])
     if window is not None:
         df = in_period(df, "tpep_pickup_datetime", *window)
     return df.select(*_typed_taxi(df, "tpep", green=False))
@@ -93,7 +93,7 @@ def stage_yellow(raw: DataFrame, window: tuple | None = None) -> DataFrame:
 
 def stage_green(raw: DataFrame, window: tuple | None = None) -> DataFrame:
     """Raw green records in the 19-column staged form; rows without a vendor dropped."""
-    df = raw.where(F.col("VendorID").isNotNull())
+    df = require_not_null(raw, ["VendorID"])
     if window is not None:
         df = in_period(df, "lpep_pickup_datetime", *window)
     return df.select(*_typed_taxi(df, "lpep", green=True))
@@ -104,7 +104,7 @@ def stage_fhv(raw: DataFrame, window: tuple | None = None) -> DataFrame:
 
     Base strings are kept exactly as stored, case and spaces included.
     """
-    df = raw.where(F.col("dispatching_base_num").isNotNull())
+    df = require_not_null(raw, ["dispatching_base_num"])
     if window is not None:
         df = in_period(df, "pickup_datetime", *window)
     return df.select(

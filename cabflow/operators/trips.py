@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions import month_of, surrogate_key, trip_duration_minutes, vendor_name
+from cabflow.functions import default_if_null, month_of, surrogate_key, trip_duration_minutes, vendor_name
 from cabflow.session import broadcast_if_small
 
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
@@ -89,10 +89,10 @@ def payment_lookup(payments: DataFrame) -> DataFrame:
 def enrich_payment(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment code with NULL as 0, and its description or 'Unknown'."""
     lookup = broadcast_if_small(payment_lookup(payments))
-    return (trips.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
+    return (trips.withColumn("payment_type", default_if_null("payment_type", 0))
                  .join(lookup, F.col("payment_type") == F.col("_payment_code"), "left")
                  .withColumn("payment_type_description",
-                             F.coalesce(F.col("_payment_description"), F.lit("Unknown")))
+                             default_if_null("_payment_description", "Unknown"))
                  .drop("_payment_code", "_payment_description"))
 
 

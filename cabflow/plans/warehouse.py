@@ -199,32 +199,44 @@ class BuiltWarehouse:
                        for m in MODEL_ORDER])
 
 
-def materialize(raw: RawTrips, wh: Warehouse, window: tuple | None = None) -> BuiltWarehouse:
+def tested_models(tests: list[tuple]) -> set[str]:
+    """The models that some declared tests read, parents of relationship tests included."""
+    return {name for test in tests for name in test if isinstance(name, str) and name in MODEL_ORDER}
+
+
+def materialize(raw: RawTrips, wh: Warehouse, window: tuple | None = None,
+                only: set[str] | None = None) -> BuiltWarehouse:
     """Store every model in dependency order in one namespace; return the stored tables.
 
     Lookups become tables, staging models are views, every other model is
     written once; the fact is checked against its column contract first.
+    With ``only``, just those models are written; others stay unevaluated
+    steps of the plans that need them.
     """
     t: dict[str, DataFrame] = {}
-    t["taxi_zone_lookup"] = wh.replace(raw.zones, "taxi_zone_lookup")
-    t["payment_type_lookup"] = wh.replace(raw.payments, "payment_type_lookup")
+
+    def keep(df: DataFrame, model: str) -> DataFrame:
+        return wh.replace(df, model) if only is None or model in only else df
+
+    t["taxi_zone_lookup"] = keep(raw.zones, "taxi_zone_lookup")
+    t["payment_type_lookup"] = keep(raw.payments, "payment_type_lookup")
     t["stg_green_tripdata"] = wh.publish_view(staging.stage_green(raw.green, window),
                                               "stg_green_tripdata")
     t["stg_yellow_tripdata"] = wh.publish_view(staging.stage_yellow(raw.yellow, window),
                                                "stg_yellow_tripdata")
     t["stg_fhv_tripdata"] = wh.publish_view(staging.stage_fhv(raw.fhv, window),
                                             "stg_fhv_tripdata")
-    t["int_trips_unioned"] = wh.replace(
+    t["int_trips_unioned"] = keep(
         staging.union_trips(t["stg_green_tripdata"], t["stg_yellow_tripdata"]),
         "int_trips_unioned")
-    t["int_trips"] = wh.replace(trips.clean_trips(t["int_trips_unioned"],
+    t["int_trips"] = keep(trips.clean_trips(t["int_trips_unioned"],
                                                   t["payment_type_lookup"]), "int_trips")
-    t["dim_zones"] = wh.replace(trips.dim_zones(t["taxi_zone_lookup"]), "dim_zones")
+    t["dim_zones"] = keep(trips.dim_zones(t["taxi_zone_lookup"]), "dim_zones")
     fact = quality.enforce_contract(trips.fact_trips(t["int_trips"], t["dim_zones"]),
                                     trips.FACT_TYPES)
-    t["fct_trips"] = wh.replace(fact, "fct_trips")
-    t["dim_vendors"] = wh.replace(trips.dim_vendors(t["fct_trips"]), "dim_vendors")
-    t["fct_monthly_zone_revenue"] = wh.replace(trips.monthly_zone_revenue(t["fct_trips"]),
+    t["fct_trips"] = keep(fact, "fct_trips")
+    t["dim_vendors"] = keep(trips.dim_vendors(t["fct_trips"]), "dim_vendors")
+    t["fct_monthly_zone_revenue"] = keep(trips.monthly_zone_revenue(t["fct_trips"]),
                                                "fct_monthly_zone_revenue")
     return BuiltWarehouse(wh, t)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.functions import json_field, round_money
+
 _PRODUCTS = "struct<products: array<map<string,string>>>"
 
 
@@ -48,14 +50,12 @@ def avg_price_by_brand(projected: DataFrame) -> DataFrame:
     """
     price = F.col("price").try_cast("decimal(28,10)")
     grouped = projected.groupBy("brand").agg(F.sum(price).alias("_s"), F.count(price).alias("_n"))
-    mean = F.round(F.try_divide(F.col("_s"), F.col("_n").cast("decimal(20,0)")), 2).cast("double")
+    mean = round_money(F.try_divide(F.col("_s"), F.col("_n").cast("decimal(20,0)"))).cast("double")
     return grouped.select("brand", mean.alias("avg_price")).orderBy(F.col("avg_price").desc_nulls_last())
 
 
 def registry_pull_count(replies: DataFrame, default: str = "Not available") -> DataFrame:
     """Pull count of each repository reply as text; NULL for JSON null; default if absent."""
-    m = F.from_json("body", "map<string,string>")
     return (replies.where(F.col("endpoint") == "repository")
                    .select("reply_id", "fetched_at",
-                           F.when(F.map_contains_key(m, "pull_count"), m.getItem("pull_count"))
-                            .otherwise(F.lit(default)).alias("pull_count")))
+                           json_field("body", "pull_count", default).alias("pull_count")))

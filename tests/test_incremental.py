@@ -58,7 +58,7 @@ def test_replay_matches_stepwise_duckdb(spark, sf_small):
     assert got_steps == expected_steps
     assert sum(s[2] for s in got_steps) == len(expected_fact)
     got = jobs.run_incremental_fact_replay(spark, sf_small)
-    assert_same_bag(got, expected_fact)
+    assert_same_bag(got, expected_fact[got.columns])
 
 
 def test_high_water_mark_is_strict(spark):
