@@ -9,8 +9,9 @@ the others, suffixes are sorted, where equal strings come to lie side by side:
    dropped, and most of the corpus with them.
 2. The bytes around the remaining anchors go to the tasks by anchor. Where all
    surroundings of an anchor are equal, its first document is known at once.
-3. The different surroundings are sorted by their suffixes; neighbours with
-   ``WINDOW`` equal bytes share the window, and the smallest ``doc_id`` keeps it.
+3. Different surroundings that agree just before or just after their anchor are
+   sorted by their suffixes; neighbours with ``WINDOW`` equal bytes share the
+   window, and the smallest ``doc_id`` keeps it.
 """
 
 from __future__ import annotations
@@ -73,6 +74,12 @@ def _choose_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return at, hashes[at]
 
 
+def _deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts anchors into buckets, and where each bucket begins in it (one more entry ends the last)."""
+    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return np.argsort(bucket, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+
+
 def _list_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     """The distinct anchors of each text, dealt into buckets: one row for each bucket and piece of a batch."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,14 +87,13 @@ def _list_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             keys, texts = batch["key"].to_numpy(), batch["text"].tolist()
             for piece in in_pieces(texts):
                 _, bounds, at, hashes = _anchors([t.encode() for t in texts[piece]])
-                owner, bucket = np.searchsorted(bounds, at, "right") - 1, (hashes >> np.uint64(32)) % np.uint64(buckets)
-                order = np.lexsort((owner, bucket))
-                owner, bucket, low = owner[order], bucket[order], hashes[order].astype(np.uint32)
-                cuts = np.flatnonzero(np.diff(bucket)) + 1
-                for a, b in zip([0, *cuts], [*cuts, len(order)]) if len(order) else []:
-                    owners, counts = np.unique(owner[a:b], return_counts=True)
-                    yield pd.DataFrame({"bucket": [int(bucket[a])], "keys": [keys[piece][owners]],
-                                        "counts": [counts], "anchors": [low[a:b].tobytes()]})
+                owner, (order, cuts) = np.searchsorted(bounds, at, "right") - 1, _deal(hashes, buckets)
+                owner, low, rows = owner[order], hashes.astype(np.uint32)[order], []
+                for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                    if a < b:  # a bucket's anchors are still in the order of the texts
+                        starts = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
+                        rows.append((bucket, keys[piece][owner[a:b][starts]], np.diff(starts, append=b - a), low[a:b].tobytes()))
+                yield pd.DataFrame(rows, columns=["bucket", "keys", "counts", "anchors"])
 
     return docs.mapInPandas(run, "bucket int, keys array<long>, counts array<int>, anchors binary")
 
@@ -150,9 +156,8 @@ def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
                 for a, b, anchors in zip(cuts[:-1], cuts[1:], part["anchors"]):
                     shared[a:b] = np.isin(low[a:b], np.frombuffer(anchors, np.uint32))
                 at, owner, hashes = at[shared], owner[shared], hashes[shared]
-                bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                at, owner, bucket = at[order], owner[order], bucket[order]
+                order, cuts = _deal(hashes, buckets)
+                at, owner = at[order], owner[order]
                 padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(WINDOW, np.uint8)])
                 context = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[at].copy()
                 low = np.maximum(0, bounds[owner] - at + REACH)
@@ -162,9 +167,9 @@ def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
                 rows = np.zeros(len(at), _ROW)
                 rows["key"], rows["doc"] = part["key"].to_numpy()[owner], part["doc_id"].to_numpy()[owner]
                 rows["at"], rows["low"], rows["high"], rows["context"] = at - bounds[owner] - REACH, low, high, context
-                cuts = np.flatnonzero(np.diff(bucket)) + 1
-                for a, b in zip([0, *cuts], [*cuts, len(at)]) if len(at) else []:
-                    yield pd.DataFrame({"bucket": [int(bucket[a])], "rows": [rows[a:b].tobytes()]})
+                packed = [(bucket, rows[a:b].tobytes())
+                          for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                yield pd.DataFrame(packed, columns=["bucket", "rows"])
 
     return docs.mapInPandas(run, "bucket int, rows binary")
 
@@ -172,6 +177,21 @@ def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
 _ROW = np.dtype([("key", "<i8"), ("doc", "<i8"), ("at", "<i4"), ("low", "u1"), ("high", "u1"), ("context", "u1", CONTEXT)])
 
 
+def _may_share(context: np.ndarray, kinds: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether surroundings agree with others of their anchor just before it, and just after it.
+
+    Every window holds the half of its reach next to the anchor on one side or on
+    the other, so where nothing else agrees on a side, no shared window lies there.
+    """
+    half, shares = REACH // 2, np.zeros((2, len(kinds)), bool)
+    weights = mix(np.arange(1, half + 1, dtype=np.uint64))
+    for i, start in enumerate((REACH - half, WINDOW)):
+        side = mix(context[:, start:start + half][kinds].astype(np.uint64) @ weights) + anchor
+        _, alike, times = np.unique(side, return_inverse=True, return_counts=True)
+        shares[i] = times[alike] > 1
+    return shares
+
+
 def _first_documents(rows: np.ndarray) -> np.ndarray:
     """For each row and each window around its anchor the smallest document that has the window."""
     weights = mix(np.arange(1, CONTEXT + 3, dtype=np.uint64))
@@ -184,8 +204,9 @@ def _first_documents(rows: np.ndarray) -> np.ndarray:
     kinds, kind = order[new], np.empty(len(rows), np.int64)  # the first row of each kind has its smallest document
     kind[order] = np.cumsum(new) - 1
     first = np.repeat(rows["doc"][kinds][:, None], REACH + 1, axis=1)
-    _, number, alike = np.unique(anchor[new], return_inverse=True, return_counts=True)
-    several = np.flatnonzero(alike[number] > 1)
+    _, number = np.unique(anchor[new], return_inverse=True)
+    before, after = _may_share(rows["context"], kinds, anchor[new])
+    several = np.flatnonzero(before | after)
     several = several[np.argsort(number[several], kind="stable")]
     width, start = 2 * REACH + 2, 0
     while start < len(several):
@@ -201,7 +222,10 @@ def _first_documents(rows: np.ndarray) -> np.ndarray:
         symbols = np.zeros((len(part), width), np.int64)
         symbols[:, :REACH], symbols[:, REACH + 1:-1] = context[:, :REACH], context[:, WINDOW:]
         symbols[:, REACH] = 257 + number[part]
-        suffix = np.array(sort_suffixes(symbols.reshape(-1).tolist()), np.int64)
+        needed = np.ones(symbols.shape, bool)
+        needed[~before[part], :REACH // 2] = False
+        needed[~after[part], REACH + 1 + REACH // 2:-1] = False
+        suffix = np.flatnonzero(needed)[sort_suffixes(symbols[needed].tolist())]
         row, offset = np.divmod(suffix, width)
         full = (offset >= low[row]) & (offset + WINDOW <= high[row]) & (offset <= REACH)
         suffix, row, offset = suffix[full], row[full], offset[full]
