@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,11 +168,11 @@ def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
                 rows = np.zeros(len(at), _ROW)
                 rows["key"], rows["doc"] = part["key"].to_numpy()[owner], part["doc_id"].to_numpy()[owner]
                 rows["at"], rows["low"], rows["high"], rows["context"] = at - bounds[owner] - REACH, low, high, context
-                packed = [(bucket, rows[a:b].tobytes())
+                packed = [(bucket, b - a, pa.compress(rows[a:b].tobytes(), codec="zstd", asbytes=True))
                           for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-                yield pd.DataFrame(packed, columns=["bucket", "rows"])
+                yield pd.DataFrame(packed, columns=["bucket", "n", "rows"])
 
-    return docs.mapInPandas(run, "bucket int, rows binary")
+    return docs.mapInPandas(run, "bucket int, n int, rows binary")
 
 
 _ROW = np.dtype([("key", "<i8"), ("doc", "<i8"), ("at", "<i4"), ("low", "u1"), ("high", "u1"), ("context", "u1", CONTEXT)])
@@ -240,7 +241,8 @@ def _first_documents(rows: np.ndarray) -> np.ndarray:
 def _covered(surroundings: DataFrame, buckets: int) -> DataFrame:
     """The stretches of each text that an earlier document has: starts and ends in bytes, as pairs."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.frombuffer(b"".join(group["rows"]), _ROW)
+        rows = np.frombuffer(b"".join(pa.decompress(packed, n * _ROW.itemsize, "zstd", asbytes=True)
+                                      for n, packed in zip(group["n"].tolist(), group["rows"])), _ROW)
         offset = np.arange(REACH + 1)
         inside = (offset >= rows["low"][:, None]) & (offset + WINDOW <= rows["high"][:, None])
         known = np.pad(inside & (_first_documents(rows) < rows["doc"][:, None]), ((0, 0), (1, 1)))
