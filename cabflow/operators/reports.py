@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions import day_of, month_of, wall_time
-from cabflow.operators.staging import between_times, in_period
+from cabflow.operators.staging import between_times, filter_in, in_period
 from cabflow.session import broadcast_if_small
 
 
