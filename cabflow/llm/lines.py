@@ -24,7 +24,6 @@ from cabflow.llm.stored import stored
 from cabflow.llm.words import _power_tables, hash_words, in_pieces, mix
 from cabflow.llm.workers import prepare_workers
 
-MIN_WORDS = 4
 MIN_WORDS_NEAR = 8
 _WHOLE = -1
 
@@ -45,7 +44,7 @@ def _split(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return words, begins, text, np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _hash_lines(docs: DataFrame, min_words: int, min_near: int) -> DataFrame:
+def _hash_lines(docs: DataFrame, min_near: int) -> DataFrame:
     """Every line's hash, and its halves' hashes: lines one word apart have a half in common."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -53,8 +52,8 @@ def _hash_lines(docs: DataFrame, min_words: int, min_near: int) -> DataFrame:
             for piece in in_pieces(texts):
                 words, begins, text, line = _split(texts[piece])
                 start, end = begins[:-1], begins[1:]
-                long = end - start >= min_words
-                start, end, text, line = start[long], end[long], text[long], line[long]
+                filled = end > start
+                start, end, text, line = start[filled], end[filled], text[filled], line[filled]
                 n, halves = end - start, []
                 for longer in (0, 1):  # as itself, and as a longer line that lost a word
                     half = (n + longer) // 2
@@ -98,18 +97,18 @@ def _neighbourhoods(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, line int, key long, place int")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near: int = MIN_WORDS_NEAR) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_near: int = MIN_WORDS_NEAR) -> DataFrame:
     """The lines to drop: rows ``doc_id``, ``lines`` (numbers from 0, in order).
 
     A line goes if an earlier one, by ``doc_id`` and place in the text, has the
-    same words or differs by one word. Case and punctuation do not count. Lines of
-    fewer than ``min_words`` words always stay; those of fewer than ``min_near``
-    go only for exact repeats. Rows without ``doc_id`` neither drop nor cause drops.
+    same words or differs by one word. Case and punctuation do not count. Lines
+    without words always stay; those of fewer than ``min_near`` words go only for
+    exact repeats. Rows without ``doc_id`` neither drop nor cause drops.
     """
     prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     place = F.struct("doc_id", "line")
-    hashed = stored(_hash_lines(docs.where("doc_id is not null"), min_words, min_near), "line-hashes")
+    hashed = stored(_hash_lines(docs.where("doc_id is not null"), min_near), "line-hashes")
     first = hashed.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "halves")).alias("first"))
     first = stored(first.select("whole", "first.*"), "first-lines")
     same = (hashed.select("whole", "doc_id", "line").join(first.select("whole", place.alias("first")), "whole")
@@ -130,13 +129,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near: int =
     return same.union(near).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near: int = MIN_WORDS_NEAR) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_near: int = MIN_WORDS_NEAR) -> DataFrame:
     """The documents without their repeated lines (see ``repeated_lines``).
 
     All rows and columns stay; ``text`` is shortened, and the new column
     ``lines_dropped`` counts the lines that went. Null texts stay null.
     """
-    dropped = repeated_lines(docs, min_words, min_near).toDF("__id", "__lines")
+    dropped = repeated_lines(docs, min_near).toDF("__id", "__lines")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, lines: pd.Series) -> pd.Series:

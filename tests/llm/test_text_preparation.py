@@ -187,12 +187,18 @@ def test_repeated_lines_go(spark, docs, empty):
             (5, line + " ten\nkeep"), (6, line.replace("two", "2").replace("eight", "8")), (7, None), (8, "keep")]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in lines.drop_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: (line, 0), 2: ("keep", 1), 3: ("so so", 1), 4: ("", 1), 5: ("keep", 1), 6: (rows[5][1], 0),
-                   7: (None, 0), 8: ("keep", 0)}
+    assert got == {1: (line, 0), 2: ("keep", 1), 3: ("so so", 1), 4: ("", 1), 5: ("", 2), 6: (rows[5][1], 0),
+                   7: (None, 0), 8: ("", 1)}
     assert lines.drop_repeated_lines(docs).count() == docs.count()
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_only_for_exact_repeats(spark):
+    rows = [(1, "All rights reserved.\n--\nso it goes on"), (2, "all rights reserved\n--\nso it goes off\nEnd"), (3, "end\nends")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "--\nso it goes off\nEnd", 3: "ends"}
+
+
 def test_languages_of_held_out_documents(spark, empty):
     # Made-up vocabularies stand for two languages.
     stems = {"aa": ["kala", "mano", "tiru", "sepa"], "bb": ["schw", "grut", "zink", "flox"]}
