@@ -1,6 +1,6 @@
 """Pack documents into training sequences of fixed length by conflict-constrained best fit.
 
-No sequence holds two documents of one source or two copies of one text.
+No sequence holds two documents of one source or two near copies of one text.
 Documents are dealt by hash into shards of bounded size, and each shard is
 packed on its own, so the work is spread evenly whatever the sources' sizes;
 a shard leaves at most its last sequences loosely filled.
@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.similar import similarity_join
 from cabflow.llm.workers import prepare_workers
 
 
@@ -64,14 +65,18 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, shard_documents: int = SHARD
     each a sequence of its own, and a rest that is packed like other documents.
     Documents without words take no room but have a row; a null source or a
     text without words conflicts with nothing. Repeated rows are packed each.
+    Near copies are the texts of one class of ``similarity_join``.
     """
     prepare_workers(docs.sparkSession)
     rows = docs.select(
         "doc_id", F.xxhash64("source").alias("source"), F.col("source").isNull().alias("no_source"),
-        F.xxhash64("text").alias("cluster"),
+        F.xxhash64("text").alias("content"),
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).alias("words"))
+    # Texts are compared under their own hash, as ids can be null or repeated.
+    classes = similarity_join(docs.select(F.xxhash64("text").alias("doc_id"), "text"))
+    rows = rows.join(classes.select(F.col("doc_id").alias("content"), F.col("class_id").alias("cluster")), "content")
     shards = max(1, math.ceil(docs.count() / shard_documents))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "source"), F.lit(shards)).cast("long"))
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "content", "source"), F.lit(shards)).cast("long"))
 
     def pack_shard(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["words", "doc_id"], ascending=[False, True], kind="stable").reset_index(drop=True)

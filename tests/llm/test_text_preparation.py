@@ -112,6 +112,13 @@ def test_packing_keeps_every_word_and_no_conflict(spark, docs, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    base = words(30, 60).split(" ")
+    rows = [(i if i % 2 else None, " ".join(base[:-1] + [f"end{i}"]), f"s{i}") for i in range(6)]
+    placed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), capacity=2000)
+    assert len({r.sequence_id for r in placed.collect()}) == 6
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([6, 7, 3, 3], [1, 2, 2, 0], [0, 0, 0, 0], 10) == [(0, 0), (1, 0), (0, 6), (1, 7)]
 
