@@ -7,7 +7,8 @@ that agree; every candidate is then verified on the full n-gram sets.
 Documents with equal sets are joined as one. Sets that share bands are compared
 in blocks inside tasks, and only counts and connections come out, never the
 pairs. That step takes time in proportion to the square of the *different*
-texts in a group, spread over as many tasks as the group has pairs of blocks.
+texts in a group. The pairs of blocks are dealt to as many tasks as it takes for
+each to hold a bounded number of n-grams.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ TARGET_RECALL = 0.9999
 MAX_HASHES = 128
 BLOCK = 512
 BLOCK_NGRAMS = 1 << 18
+TASK_NGRAMS = 1 << 20
+MIN_TASKS = 1024
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -108,6 +111,21 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInPandas(make, "id long, grams array<long>")
 
 
+def _block_pairs(groups: DataFrame) -> DataFrame:
+    """Every set once for each pair ``i``, ``j`` of blocks that its own block is in, and the ``task`` of the pair."""
+    sizes = groups.groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks"),
+        F.sum("size").alias("ngrams"))
+    # Each set meets all blocks of its group, so its n-grams are held as many times.
+    held = sizes.agg(F.sum(F.col("ngrams").cast("double") * F.col("blocks"))).first()[0] or 0
+    tasks = max(MIN_TASKS, math.ceil(held / TASK_NGRAMS))
+    return (groups.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("id", "copies", "group", "own", F.least("own", "other").alias("i"),
+                    F.greatest("own", "other").alias("j"))
+            .withColumn("task", F.pmod(F.xxhash64("group", "i", "j"), F.lit(tasks))))
+
+
 def _compare(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare all sets within each group: rows ``id``, ``links``, ``linked`` for every set and block of its group.
 
@@ -116,12 +134,6 @@ def _compare(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     n-grams. ``links`` counts similar documents; ``linked`` is the smallest id
     that similar pairs of the two blocks connect the set with.
     """
-    sizes = groups.groupBy("group").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
-    rows = (groups.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("id", "copies", "group", "own", F.least("own", "other").alias("i"),
-                    F.greatest("own", "other").alias("j")))
 
     def common_ngrams(grams: list[np.ndarray]) -> np.ndarray:
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
@@ -153,7 +165,7 @@ def _compare(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             found.append(pd.DataFrame({"id": ids, "links": alike @ part["copies"].to_numpy(), "linked": linked}))
         return pd.concat(found)
 
-    return (rows.join(sets, "id").withColumn("task", F.pmod(F.xxhash64("group", "i", "j"), F.lit(1024)))
+    return (_block_pairs(groups).join(sets, "id")
             .groupBy("task").applyInPandas(compare, "id long, links long, linked long"))
 
 

@@ -65,6 +65,13 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= similar.MAX_HASHES
 
 
+def test_tasks_compare_a_bounded_number_of_ngrams(spark):
+    size = similar.BLOCK_NGRAMS // 2
+    groups = spark.range(600).select("id", F.lit(1).alias("group"), F.lit(size).alias("size"), F.lit(1).alias("copies"))
+    tasks = similar._block_pairs(groups).groupBy("task").agg(F.count("*").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] * size <= 16 * similar.TASK_NGRAMS
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(3000, 16)).astype(np.float32)
