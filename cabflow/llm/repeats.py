@@ -12,6 +12,9 @@ the others, suffixes are sorted, where equal strings come to lie side by side:
 3. Different surroundings that agree just before or just after their anchor are
    sorted by their suffixes; neighbours with ``WINDOW`` equal bytes share the
    window, and the smallest ``doc_id`` keeps it.
+4. Anchors that very many texts have are not sorted in one place. Each piece of
+   the corpus reduces the windows around them to its smallest documents, and
+   these meet by the hash of the window.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ REACH = WINDOW - ANCHOR  # how far before its anchor a window can begin
 CONTEXT = WINDOW + REACH
 BUCKET_BYTES = 1 << 24
 CACHED_BYTES = 1 << 16
+CROWDED = 1 << 13  # anchors that occur more often are decided by their windows' hashes
 _DEALT = "texts int, keys binary, values binary"
 SORT_SYMBOLS = 1 << 13  # sorting is fastest while its lists fit into the processor's cache
 
@@ -110,7 +114,7 @@ def _by_text(keys: np.ndarray, values: np.ndarray, buckets: int) -> pd.DataFrame
 
 
 def _gathered(dealt: DataFrame, size: int, name: str) -> DataFrame:
-    """One row for each text with all its values, ``size`` bytes each, from rows of ``_by_text``."""
+    """One row for each text and bucket with all its values, ``size`` bytes each, from rows of ``_by_text``."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         keys = np.frombuffer(b"".join(group["keys"]), np.int64)
         values = np.frombuffer(b"".join(group["values"]), f"V{size}")
@@ -118,13 +122,16 @@ def _gathered(dealt: DataFrame, size: int, name: str) -> DataFrame:
         keys, values = keys[order], values[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))[:len(keys)]
         ends = np.append(starts[1:], len(keys))
-        return pd.DataFrame({"key": keys[starts], name: [values[a:b].tobytes() for a, b in zip(starts, ends)]})
+        return pd.DataFrame({"texts": group["texts"].iloc[0], "key": keys[starts], name: [values[a:b].tobytes() for a, b in zip(starts, ends)]})
 
-    return dealt.groupBy("texts").applyInPandas(run, f"key long, {name} binary")
+    return dealt.groupBy("texts").applyInPandas(run, f"texts int, key long, {name} binary")
 
 
-def _shared_anchors(listed: DataFrame, buckets: int) -> DataFrame:
-    """For each text the anchors that another text has too."""
+def _shared_anchors(listed: DataFrame, buckets: int, crowded: int) -> DataFrame:
+    """For each text the anchors that another text has too.
+
+    Those that occur more than ``crowded`` times are in rows of their own, with ``texts`` from ``buckets`` on.
+    """
     def run(group: pd.DataFrame) -> pd.DataFrame:
         anchors = np.frombuffer(b"".join(group["anchors"]), np.uint32)
         keys = np.repeat(np.concatenate(group["keys"].tolist()), np.concatenate(group["counts"].tolist()))
@@ -134,12 +141,28 @@ def _shared_anchors(listed: DataFrame, buckets: int) -> DataFrame:
         sizes = np.diff(np.append(starts, len(anchors)))
         shared = np.repeat(keys[starts] != keys[starts + sizes - 1], sizes)
         repeated = np.concatenate([[False], (anchors[1:] == anchors[:-1]) & (keys[1:] == keys[:-1])])
-        anchors, keys = anchors[shared & ~repeated], keys[shared & ~repeated]
-        return _by_text(keys, anchors, buckets)
+        many, shared = np.repeat(sizes > crowded, sizes), shared & ~repeated
+        few, many = shared & ~many, shared & many
+        dealt = _by_text(keys[few], anchors[few], buckets)
+        if many.any():
+            apart = _by_text(keys[many], anchors[many], buckets)
+            dealt = pd.concat([dealt, apart.assign(texts=apart["texts"] + buckets)])
+        return dealt
 
     return _gathered(listed.groupBy("bucket").applyInPandas(run, _DEALT), 4, "anchors")
 
 
+def _find_anchors(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, where each begins, and the places, texts and hashes of the listed ``anchors``."""
+    data, bounds, at, hashes = _anchors([t.encode() for t in part["text"]])
+    owner, low = np.searchsorted(bounds, at, "right") - 1, hashes.astype(np.uint32)
+    listed = np.zeros(len(at), bool)
+    cuts = np.searchsorted(owner, np.arange(len(part) + 1))
+    for a, b, anchors in zip(cuts[:-1], cuts[1:], part["anchors"]):
+        listed[a:b] = np.isin(low[a:b], np.frombuffer(anchors, np.uint32))
+    return data, bounds, at[listed], owner[listed], hashes[listed]
+
+
 def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
     """The bytes around every shared anchor of each text, dealt into buckets by anchor.
 
@@ -150,13 +173,7 @@ def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
             texts = batch["text"].tolist()
             for piece in in_pieces(texts):
                 part = batch.iloc[piece]
-                data, bounds, at, hashes = _anchors([t.encode() for t in texts[piece]])
-                owner, low = np.searchsorted(bounds, at, "right") - 1, hashes.astype(np.uint32)
-                shared = np.zeros(len(at), bool)
-                cuts = np.searchsorted(owner, np.arange(len(part) + 1))
-                for a, b, anchors in zip(cuts[:-1], cuts[1:], part["anchors"]):
-                    shared[a:b] = np.isin(low[a:b], np.frombuffer(anchors, np.uint32))
-                at, owner, hashes = at[shared], owner[shared], hashes[shared]
+                data, bounds, at, owner, hashes = _find_anchors(part)
                 order, cuts = _deal(hashes, buckets)
                 at, owner = at[order], owner[order]
                 padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(WINDOW, np.uint8)])
@@ -239,7 +256,7 @@ def _first_documents(rows: np.ndarray) -> np.ndarray:
 
 
 def _covered(surroundings: DataFrame, buckets: int) -> DataFrame:
-    """The stretches of each text that an earlier document has: starts and ends in bytes, as pairs."""
+    """The stretches of each text that an earlier document has: starts and ends in bytes, dealt by text."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         rows = np.frombuffer(b"".join(pa.decompress(packed, n * _ROW.itemsize, "zstd", asbytes=True)
                                       for n, packed in zip(group["n"].tolist(), group["rows"])), _ROW)
@@ -251,17 +268,75 @@ def _covered(surroundings: DataFrame, buckets: int) -> DataFrame:
         spans = np.stack([rows["at"][row] + start, rows["at"][row] + end - 1 + WINDOW], axis=1).astype("<i4")
         return _by_text(rows["key"][row], spans, buckets)
 
-    return _gathered(surroundings.groupBy("bucket").applyInPandas(run, _DEALT), 8, "spans")
+    return surroundings.groupBy("bucket").applyInPandas(run, _DEALT)
+
+
+_SEEN = np.dtype([("more", "<u8"), ("doc", "<i8"), ("key", "<i8"), ("start", "<i4")])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _seen_earlier(hashes: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Whether a smaller document among those given has the same window; ``more`` completes the hash."""
+    order = np.lexsort((windows["doc"], windows["more"], hashes))
+    hashes, more, doc = hashes[order], windows["more"][order], windows["doc"][order]
+    new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (more[1:] != more[:-1])])[:len(doc)]
+    earlier = np.empty(len(doc), bool)
+    earlier[order] = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return earlier
+
+
+def _stretches(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' keys and the stretches that neighbouring windows make up."""
+    windows = windows[np.lexsort((windows["start"], windows["key"]))]
+    key, start = windows["key"], windows["start"]
+    new = np.concatenate([[True], (key[1:] != key[:-1]) | (start[1:] > start[:-1] + 1)])[:len(key)]
+    last = np.concatenate([new[1:], [True]])[:len(key)]
+    return key[new], np.stack([start[new], start[last] + WINDOW], axis=1).astype("<i4")
+
+
+def _covered_in_crowds(docs: DataFrame, buckets: int) -> DataFrame:
+    """The same as ``_covered`` for anchors that very many texts have, with no task that holds one anchor's texts."""
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for piece in in_pieces(batch["text"].tolist()):
+                part = batch.iloc[piece]
+                data, bounds, at, owner, _ = _find_anchors(part)
+                start = at[:, None] + np.arange(-REACH, 1)
+                start = np.unique(start[(start >= bounds[owner][:, None]) & (start + WINDOW <= bounds[owner + 1][:, None])])
+                owner = np.searchsorted(bounds, start, "right") - 1
+                power, inverse = _power_tables(len(data) + 1)
+                values, hashes = data.astype(np.uint64) + np.uint64(1), []
+                for v in (values, mix(values)):
+                    total = np.concatenate([[np.uint64(0)], np.add.accumulate(v * power[:len(data)])])
+                    hashes.append(mix((total[start + WINDOW] - total[start]) * inverse[start]))
+                windows = np.zeros(len(start), _SEEN)
+                windows["more"], windows["start"] = hashes[1], start - bounds[owner]
+                windows["doc"], windows["key"] = part["doc_id"].to_numpy()[owner], part["key"].to_numpy()[owner]
+                earlier = _seen_earlier(hashes[0], windows)
+                known = _by_text(*_stretches(windows[earlier]), buckets).assign(open=False)
+                # The others are dealt by their hash, to meet those of other pieces.
+                others = _by_text(hashes[0][~earlier].view(np.int64), windows[~earlier], buckets).assign(open=True)
+                dealt = pd.concat([known, others])
+                yield dealt[dealt["keys"].str.len() > 0]
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.frombuffer(b"".join(group["keys"]), np.uint64)
+        windows = np.frombuffer(b"".join(group["values"]), _SEEN)
+        return _by_text(*_stretches(windows[_seen_earlier(hashes, windows)]), buckets)
+
+    reduced = stored(docs.mapInPandas(reduce, f"{_DEALT}, open boolean"), "crowded-windows")
+    return (reduced.where("not open").drop("open")
+            .union(reduced.where("open").groupBy("texts").applyInPandas(merge, _DEALT)))
+
+
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Every document's text without what earlier documents have.
 
     Rows ``doc_id``, ``kept`` (binary: the remaining UTF-8 bytes, which may cut a
     character), ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches). All
     strings are judged on the input. A null text is an empty one. Rows without
     ``doc_id`` lose nothing and take nothing from others, and neither do rows of
-    the same ``doc_id`` from each other.
+    the same ``doc_id`` from each other. ``crowded`` changes how the work is
+    spread, not the result.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -270,10 +345,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     owners = stored(known.groupBy("key").agg(F.min("doc_id").alias("first"), F.sum(F.octet_length("text")).alias("n")),
                     "distinct-texts")
     buckets = max(8, math.ceil((owners.agg(F.sum("n")).first()[0] or 0) / BUCKET_BYTES))
-    shared = _shared_anchors(_list_anchors(known, buckets), buckets)
+    shared = _shared_anchors(_list_anchors(known, buckets), buckets, crowded)
     shared = stored(owners.select("key", "first").join(shared, "key"), "shared-anchors")
     parts = known.join(shared, "key").where(F.col("doc_id") == F.col("first"))
-    spans = _covered(_surroundings(parts.select("key", "doc_id", "text", "anchors"), buckets), buckets)
+    parts = parts.select("key", "doc_id", "text", "anchors", "texts")
+    spans = _covered(_surroundings(parts.where(F.col("texts") < buckets), buckets), buckets)
+    if not shared.where(F.col("texts") >= buckets).isEmpty():
+        spans = spans.union(_covered_in_crowds(parts.where(F.col("texts") >= buckets), buckets))
+    spans = _gathered(spans, 8, "spans").drop("texts")
     found = stored(owners.select("key", "first").join(spans, "key", "left"), "repeated-spans")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

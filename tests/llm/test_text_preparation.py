@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -176,8 +177,12 @@ def test_suffixes_are_sorted():
         assert suffixes.sort_suffixes(s) == sorted(range(len(s)), key=lambda i: s[i:])
 
 
-def test_repeated_strings_go(docs, empty):
-    got = {(r.doc_id, r.n_bytes): (r.kept, r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs).collect()}
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 12, 1])
+def test_repeated_strings_go(spark, docs, empty, crowded):
+    passage = words(40, 30)
+    docs = docs.union(spark.createDataFrame(
+        [(i, f"{words(i, 9)} {passage} {words(i % 9, 9)}", "en", "s", 0) for i in range(100, 130)], DOCS)).repartition(5)
+    got = {(r.doc_id, r.n_bytes): (r.kept, r.n_removed, r.n_spans) for r in repeats.remove_repeats(docs, crowded).collect()}
     seen: dict[bytes, int] = {}
     rows = sorted(docs.collect(), key=lambda r: r.doc_id)
     for row in rows:
@@ -195,6 +200,15 @@ def test_repeated_strings_go(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_no_task_sorts_an_anchor_of_very_many_texts(spark):
+    rows = [(i, f"{words(i, 9)} {words(40, 30)} {words(-i, 9)}") for i in range(1, 31)]
+    listed = repeats._list_anchors(spark.createDataFrame(rows, "key long, text string"), 8)
+    shared = repeats._shared_anchors(listed, 8, crowded=12).collect()
+    assert len({r.key for r in shared if r.texts >= 8}) == 30
+    sorted_together = Counter(a for r in shared if r.texts < 8 for a in np.frombuffer(r.anchors, np.uint32).tolist())
+    assert max(sorted_together.values(), default=0) <= 12
+
+
 def test_repeated_lines_go(spark, docs, empty):
     line = "one two three four five six seven eight nine"
     rows = [(1, line), (2, f"{line}\nkeep"), (3, line.replace("four", "4") + "\nso so"), (4, line.replace("six ", "")),
