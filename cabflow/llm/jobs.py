@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import decontaminate, language, lines, nearest, packing, repeats, secret_scan, similar, token_files
+from cabflow.llm import (decontaminate, language, lines, nearest, packing, passages, repeats, secret_scan, similar, token_files,
+                         whitening)
 from cabflow.session import configure, fresh_workspace
 from cabflow.sources.tables import read_table
 
@@ -68,3 +69,14 @@ def run_drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language."""
     return language.identify_languages(_documents(spark, data_dir))
+
+
+def run_whiten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The widest uncorrelated components of every stored vector."""
+    return whitening.whitened_components(read_table(configure(spark), data_dir, "embeddings"))
+
+
+def run_remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of earlier ones, and a digest of the rest."""
+    cleaned = passages.remove_passages(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
