@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.jobs.warehouse import DATABASE, models
-from cabflow.operators import reports, trips
+from cabflow.operators import landings, reports, trips
 from cabflow.operators.quality import source_freshness
 from cabflow.operators.staging import resolve_pickup_time
 from cabflow.sinks.catalog import Warehouse
@@ -215,3 +215,22 @@ def run_fhv_base_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_zone_pair_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, month and zone pair, trip count and duration quartiles."""
     return reports.zone_pair_duration_profile(models(spark, data_dir).fct_trips)
+
+
+def run_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's reported trips and revenue changed as further trip files landed."""
+    raw = models(spark, data_dir).raw
+    files = read_table(spark, data_dir, "file_landings")
+    return landings.revenue_restatements(landings.landed_trips(raw.green, raw.yellow, files))
+
+
+def run_quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's quarterly revenue per service against the same quarter a year before."""
+    return reports.quarterly_revenue_growth(models(spark, data_dir).fct_trips)
+
+
+def run_zone_service_share(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Trips of all three services per pickup zone and month of one year."""
+    m = models(spark, data_dir)
+    return reports.zone_service_share(m.fct_trips, m.stg_fhv_tripdata, m.dim_zones,
+                                      dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))

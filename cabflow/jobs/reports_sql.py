@@ -1,6 +1,6 @@
 """DuckDB statements that state what the report jobs return (default parameters)."""
 
-from cabflow.jobs.warehouse_sql import MODEL_CTES
+from cabflow.jobs.warehouse_sql import MODEL_CTES, STAGED_GREEN_SELECT, STAGED_YELLOW_SELECT
 
 SHORT_TRIP_COUNT_SQL = """
 select count(*) as trips from green_trips
@@ -238,3 +238,59 @@ from counted c left join q
  and c.pickup_zone is not distinct from q.pickup_zone
  and c.dropoff_zone is not distinct from q.dropoff_zone
 """
+
+# Rebuilds the clean trips at the end of every month in which a file landed, from all rows known by then.
+REVENUE_RESTATEMENTS_SQL = f"""
+with green as ({STAGED_GREEN_SELECT.replace("select", "select source_file,", 1)}),
+yellow as ({STAGED_YELLOW_SELECT.replace("select", "select source_file,", 1)}),
+both_services as (
+  select *, 'Green' as service_type from green union all by name
+  select *, 1 as trip_type, cast(0 as decimal(18,3)) as ehail_fee, 'Yellow' as service_type from yellow),
+files as (select file_name as source_file, cast(date_trunc('month', min(landed_at)) as date) as known
+          from file_landings group by 1),
+months as (select distinct known as landing_month from files),
+trips as (
+  select * from (select * replace (coalesce(payment_type, 0) as payment_type)
+                 from both_services join files using (source_file)) t join months on t.known <= landing_month
+  qualify row_number() over (
+    partition by landing_month, vendor_id, pickup_datetime, pickup_location_id, service_type
+    order by dropoff_datetime asc nulls last, rate_code_id asc nulls last,
+             dropoff_location_id asc nulls last, store_and_fwd_flag asc nulls last,
+             passenger_count asc nulls last, trip_distance asc nulls last,
+             trip_type asc nulls last, fare_amount asc nulls last, extra asc nulls last,
+             mta_tax asc nulls last, tip_amount asc nulls last, tolls_amount asc nulls last,
+             ehail_fee asc nulls last, improvement_surcharge asc nulls last,
+             total_amount asc nulls last, payment_type asc nulls last) = 1),
+reported as (
+  select service_type, cast(date_trunc('month', pickup_datetime) as date) as pickup_month, landing_month,
+         count(*) as trips, cast(sum(total_amount) as decimal(38,3)) as total_amount
+  from trips group by 1, 2, 3)
+select * from (
+  select *, trips - coalesce(lag(trips) over w, 0) as trips_change,
+         cast(total_amount - coalesce(lag(total_amount) over w, 0) as decimal(38,3)) as amount_change
+  from reported window w as (partition by service_type, pickup_month order by landing_month))
+where trips_change <> 0 or amount_change <> 0
+"""
+
+QUARTERLY_REVENUE_GROWTH_SQL = MODEL_CTES + """
+, q as (select service_type, pickup_borough, cast(date_trunc('quarter', pickup_datetime) as date) as quarter_start,
+               cast(sum(total_amount) as decimal(38,3)) as revenue from fact group by 1, 2, 3)
+select q.service_type, q.pickup_borough, q.quarter_start, q.revenue, b.revenue as revenue_year_before,
+       case when b.revenue > 0 then cast(q.revenue - b.revenue as double) / cast(b.revenue as double) end as growth
+from q left join q b on b.service_type = q.service_type and b.pickup_borough is not distinct from q.pickup_borough
+                    and b.quarter_start = q.quarter_start - interval 1 year
+"""
+
+ZONE_SERVICE_SHARE_SQL = MODEL_CTES + """
+, t as (
+  select coalesce(pickup_zone, 'Unknown Zone') as pickup_zone, pickup_datetime, service_type from fact
+  union all
+  select coalesce(z.zone, 'Unknown Zone'), f.pickup_datetime, 'fhv'
+  from stg_fhv f left join taxi_zones z on f.pickup_location_id = z.locationid)
+select pickup_zone, cast(date_trunc('month', pickup_datetime) as date) as month,
+       count(*) filter (where service_type = 'Green') as green_trips,
+       count(*) filter (where service_type = 'Yellow') as yellow_trips,
+       count(*) filter (where service_type = 'fhv') as fhv_trips,
+       count(*) filter (where service_type = 'fhv') / count(*) as fhv_share
+from t where year(pickup_datetime) = 2019 group by 1, 2
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions import day_of, month_of, wall_time
 from cabflow.operators.staging import between_times, filter_in, in_period
+from cabflow.operators.trips import UNKNOWN_ZONE
 from cabflow.session import broadcast_if_small
 
 
@@ -355,3 +356,38 @@ def zone_pair_duration_profile(fact: DataFrame, accuracy: int = 10000) -> DataFr
                 .select("service_type", "month", "pickup_zone", "dropoff_zone", "trips",
                         F.col("_q")[0].alias("p25_minutes"), F.col("_q")[1].alias("median_minutes"),
                         F.col("_q")[2].alias("p75_minutes")))
+
+
+def quarterly_revenue_growth(fact: DataFrame) -> DataFrame:
+    """Revenue per service, pickup borough and quarter beside that of the same quarter a year before.
+
+    The window reaches back four quarters of the calendar, not four rows, so a
+    quarter without trips leaves a gap instead of shifting the comparison.
+    """
+    quarters = (fact.groupBy("service_type", "pickup_borough", F.trunc("pickup_datetime", "quarter").alias("quarter_start"))
+                    .agg(F.sum("total_amount").cast("decimal(38,3)").alias("revenue")))
+    number = F.year("quarter_start") * 4 + F.quarter("quarter_start")
+    year_before = Window.partitionBy("service_type", "pickup_borough").orderBy(number).rangeBetween(-4, -4)
+    before = F.col("revenue_year_before")
+    growth = (F.col("revenue") - before).cast("double") / before.cast("double")
+    return (quarters.withColumn("revenue_year_before", F.sum("revenue").over(year_before).cast("decimal(38,3)"))
+                    .withColumn("growth", F.when(before > 0, growth)))
+
+
+def zone_service_share(fact: DataFrame, staged_fhv: DataFrame, zones_dim: DataFrame, start, end) -> DataFrame:
+    """Green, yellow and for-hire trips per pickup zone name and month, with the for-hire share.
+
+    Pickups lie in [start, end). Trips whose zone is unknown form one group.
+    """
+    def counted(trips: DataFrame, service: Column) -> DataFrame:
+        return in_period(trips, "pickup_datetime", start, end).select(
+            F.coalesce("pickup_zone", F.lit(UNKNOWN_ZONE)).alias("pickup_zone"),
+            month_of("pickup_datetime").alias("month"), service.alias("service"))
+
+    names = broadcast_if_small(zones_dim.select(F.col("location_id").alias("pickup_location_id"), F.col("zone").alias("pickup_zone")))
+    both = counted(fact, F.col("service_type")).unionByName(
+        counted(staged_fhv.join(names, "pickup_location_id", "left"), F.lit("For-hire")))
+    trips = both.groupBy("pickup_zone", "month").agg(*(
+        F.count_if(F.col("service") == service).alias(name)
+        for service, name in (("Green", "green_trips"), ("Yellow", "yellow_trips"), ("For-hire", "fhv_trips"))))
+    return trips.withColumn("fhv_share", F.col("fhv_trips") / (F.col("green_trips") + F.col("yellow_trips") + F.col("fhv_trips")))

@@ -7,6 +7,8 @@ the job instead of turning silently into NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,23 +82,24 @@ def _typed_taxi(raw: DataFrame, prefix: str, green: bool) -> list[Column]:
     return cols
 
 
-def stage_yellow(raw: DataFrame, window: tuple | None = None) -> DataFrame:
+def stage_yellow(raw: DataFrame, window: tuple | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Raw yellow records in the 17-column staged form; rows without a vendor dropped.
 
-    ``window`` is an optional half-open pickup range for a sampled build.
+    ``window`` is an optional half-open pickup range for a sampled build;
+    ``keep`` names raw columns to carry along, such as the file of a row.
     """
     df = require_not_null(raw, ["VendorID"])
     if window is not None:
         df = in_period(df, "tpep_pickup_datetime", *window)
-    return df.select(*_typed_taxi(df, "tpep", green=False))
+    return df.select(*_typed_taxi(df, "tpep", green=False), *keep)
 
 
-def stage_green(raw: DataFrame, window: tuple | None = None) -> DataFrame:
+def stage_green(raw: DataFrame, window: tuple | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Raw green records in the 19-column staged form; rows without a vendor dropped."""
     df = require_not_null(raw, ["VendorID"])
     if window is not None:
         df = in_period(df, "lpep_pickup_datetime", *window)
-    return df.select(*_typed_taxi(df, "lpep", green=True))
+    return df.select(*_typed_taxi(df, "lpep", green=True), *keep)
 
 
 def stage_fhv(raw: DataFrame, window: tuple | None = None) -> DataFrame:
@@ -118,7 +121,7 @@ def stage_fhv(raw: DataFrame, window: tuple | None = None) -> DataFrame:
     )
 
 
-def conform_service(staged: DataFrame, service: str) -> DataFrame:
+def conform_service(staged: DataFrame, service: str, keep: Sequence[str] = ()) -> DataFrame:
     """Tag staged rows with their service in the 20-column unioned layout.
 
     Yellow has no trip type or e-hail fee: it gets street hail (1) and 0.000.
@@ -128,12 +131,12 @@ def conform_service(staged: DataFrame, service: str) -> DataFrame:
             "trip_type": F.lit(1).cast("int"),
             "ehail_fee": F.lit(0).cast("decimal(18,3)"),
         })
-    return staged.withColumn("service_type", F.lit(service)).select(*UNIONED)
+    return staged.withColumn("service_type", F.lit(service)).select(*UNIONED, *keep)
 
 
-def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def union_trips(green: DataFrame, yellow: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bag union of staged green and yellow trips, tagged by service."""
-    return conform_service(green, "Green").unionByName(conform_service(yellow, "Yellow"))
+    return conform_service(green, "Green", keep).unionByName(conform_service(yellow, "Yellow", keep))
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ def survivor_order(columns: list[str]) -> list:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
+def trip_order() -> list:
+    """The order in which rows of one trip key compete: the first one is the trip."""
+    tie_break = [c for c in CLEAN_COLUMNS
+                 if c not in TRIP_KEY
+                 and c not in ("trip_id", "dropoff_datetime", "payment_type_description")]
+    return survivor_order(["dropoff_datetime"] + tie_break)
+
+
 def dedupe_first(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep the first row of each key group under ``order``.
 
@@ -106,11 +114,7 @@ def clean_trips(unioned: DataFrame, payments: DataFrame) -> DataFrame:
     decides the description, so the order is the same either way.
     """
     prepared = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
-    tie_break = [c for c in CLEAN_COLUMNS
-                 if c not in TRIP_KEY
-                 and c not in ("trip_id", "dropoff_datetime", "payment_type_description")]
-    order = survivor_order(["dropoff_datetime"] + tie_break)
-    survivors = dedupe_first(prepared, TRIP_KEY, order)
+    survivors = dedupe_first(prepared, TRIP_KEY, trip_order())
     keyed = survivors.withColumn("trip_id", surrogate_key([F.col(c) for c in TRIP_KEY]))
     return enrich_payment(keyed, payments).select(*CLEAN_COLUMNS)
 

@@ -30,6 +30,9 @@ CASES = [
     (reports.run_hot_zone_share, reports_sql.HOT_ZONE_SHARE_SQL),
     (reports.run_fhv_base_hygiene, reports_sql.FHV_BASE_HYGIENE_SQL),
     (reports.run_zone_pair_duration_profile, reports_sql.ZONE_PAIR_DURATION_PROFILE_SQL),
+    (reports.run_revenue_restatements, reports_sql.REVENUE_RESTATEMENTS_SQL),
+    (reports.run_quarterly_revenue_growth, reports_sql.QUARTERLY_REVENUE_GROWTH_SQL),
+    (reports.run_zone_service_share, reports_sql.ZONE_SERVICE_SHARE_SQL),
 ]
 
 
