@@ -1,5 +1,6 @@
 """DuckDB statements that state what the incremental fact jobs return."""
 
+from cabflow.jobs.reports_sql import KNOWN_TRIPS_CTES
 from cabflow.jobs.warehouse_sql import MODEL_CTES
 
 FACT_TRIPS_INCREMENTAL_SQL = MODEL_CTES + """
@@ -31,3 +32,28 @@ select f.* replace (cast(null as varchar) as store_and_fwd_flag), z.service_zone
 from fact f left join taxi_zones z on f.pickup_location_id = z.locationid
 where year(f.pickup_datetime) = 2020
 """
+
+# A run on the first of a month takes what landed in the month before; its changes are found by comparing full builds.
+SCHEDULED_WAREHOUSE_REFRESH_SQL = KNOWN_TRIPS_CTES + """
+, compared as (
+  select t.landing_month, coalesce(z.zone, 'Unknown Zone') as zone, date_trunc('month', t.pickup_datetime) as month, t.service_type,
+         lag(t.landing_month) over w is null as added,
+         md5(concat_ws('|', t.dropoff_datetime, coalesce(t.rate_code_id, -9), coalesce(t.dropoff_location_id, -9),
+             coalesce(t.store_and_fwd_flag, '-'), coalesce(t.passenger_count, -9), t.trip_distance, coalesce(t.trip_type, -9),
+             t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, coalesce(t.ehail_fee, -9),
+             t.improvement_surcharge, t.total_amount, t.payment_type)) as content,
+         lag(content) over w as content_before
+  from trips t left join taxi_zones z on t.pickup_location_id = z.locationid
+  window w as (partition by t.vendor_id, t.pickup_datetime, t.pickup_location_id, t.service_type order by t.landing_month)),
+changes as (
+  select landing_month, count(*) filter (where added) as added,
+         count(*) filter (where not added and content <> content_before) as replaced,
+         count(distinct (zone, month, service_type)) filter (where added or content <> content_before) as mart_rows,
+         count(*) as fact_trips
+  from compared group by 1),
+landed as (select known as landing_month, count(*) as rows_landed
+           from (select source_file from green_trips union all select source_file from yellow_trips)
+           join files using (source_file) group by 1)
+select cast(landing_month + interval 1 month as timestamp) as run_at, rows_landed, added, replaced, mart_rows, fact_trips
+from landed join changes using (landing_month)
+"""

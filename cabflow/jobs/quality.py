@@ -68,3 +68,9 @@ def run_quality_report(spark: SparkSession, data_dir: str, strict: bool = True)
 def run_fact_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's 27-column contract checked on the fact as produced."""
     return quality.contract_report(spark, models(spark, data_dir).fct_trips, trips.FACT_TYPES)
+
+
+def run_gated_warehouse_build(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
+    """Build the warehouse, test each model once it stands, and skip what reads a model that failed."""
+    configure(spark)
+    return plan.gated_build(RawTrips.load(spark, data_dir), Warehouse.fresh(spark, DATABASE), strict=strict)

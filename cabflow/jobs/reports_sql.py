@@ -240,7 +240,7 @@ from counted c left join q
 """
 
 # Rebuilds the clean trips at the end of every month in which a file landed, from all rows known by then.
-REVENUE_RESTATEMENTS_SQL = f"""
+KNOWN_TRIPS_CTES = f"""
 with green as ({STAGED_GREEN_SELECT.replace("select", "select source_file,", 1)}),
 yellow as ({STAGED_YELLOW_SELECT.replace("select", "select source_file,", 1)}),
 both_services as (
@@ -260,8 +260,11 @@ trips as (
              trip_type asc nulls last, fare_amount asc nulls last, extra asc nulls last,
              mta_tax asc nulls last, tip_amount asc nulls last, tolls_amount asc nulls last,
              ehail_fee asc nulls last, improvement_surcharge asc nulls last,
-             total_amount asc nulls last, payment_type asc nulls last) = 1),
-reported as (
+             total_amount asc nulls last, payment_type asc nulls last) = 1)
+"""
+
+REVENUE_RESTATEMENTS_SQL = KNOWN_TRIPS_CTES + """
+, reported as (
   select service_type, cast(date_trunc('month', pickup_datetime) as date) as pickup_month, landing_month,
          count(*) as trips, cast(sum(total_amount) as decimal(38,3)) as total_amount
   from trips group by 1, 2, 3)

@@ -8,6 +8,7 @@ written tables also cut the lineage a lost executor would have to replay.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -64,7 +65,7 @@ class DataTestFailure(RuntimeError):
     """At least one declared data test failed; ``report`` lists them all."""
 
     def __init__(self, report: DataFrame, failed: list[str]):
-        super().__init__(f"{len(failed)} data tests failed: {', '.join(failed)}")
+        super().__init__(f"{len(failed)} failed: {', '.join(failed)}")
         self.report = report
         self.failed = failed
 
@@ -160,31 +161,31 @@ def _single_pass_tests(model: str, df: DataFrame, tables: dict[str, DataFrame])
         "test_name", F.lit(model).alias("model"), "failures")
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared test: failures and pass/fail status.
+def model_tests(model: str, tables: dict[str, DataFrame]) -> DataFrame | None:
+    """Failures of every test declared for one model; None if it has no tests.
 
-    Each model is scanned once for its not-null, accepted-values and
-    relationship tests; uniqueness tests add one aggregation each. Failures
-    count NULL rows for not-null tests and violating values or keys for
-    the others.
+    The model is scanned once for its not-null, accepted-values and relationship
+    tests; uniqueness tests add one aggregation each. Failures count NULL rows for
+    not-null tests and violating values or keys for the others.
     """
-    models: list[str] = []
-    for m, *_ in NOT_NULL_TESTS + ACCEPTED_VALUES_TESTS + RELATIONSHIP_TESTS:
-        if m not in models:
-            models.append(m)
-    parts = [_single_pass_tests(m, tables[m], tables) for m in models]
-
-    def counted(name: str, model: str, violations: DataFrame) -> DataFrame:
+    def counted(name: str, violations: DataFrame) -> DataFrame:
         return violations.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(name).alias("test_name"), F.lit(model).alias("model"), "failures")
 
-    for model, column in UNIQUE_TESTS:
-        parts.append(counted(f"unique_{model}_{column}", model,
-                             quality.check_unique(tables[model], column)))
-    for model, columns in UNIQUE_COMBINATION_TESTS:
-        parts.append(counted(f"unique_combination_{model}_{'_'.join(columns)}", model,
-                             quality.check_unique_combination(tables[model], columns)))
-    return _union(parts).withColumn(
+    parts = []
+    if any(m == model for m, *_ in NOT_NULL_TESTS + ACCEPTED_VALUES_TESTS + RELATIONSHIP_TESTS):
+        parts.append(_single_pass_tests(model, tables[model], tables))
+    parts += [counted(f"unique_{m}_{column}", quality.check_unique(tables[m], column))
+              for m, column in UNIQUE_TESTS if m == model]
+    parts += [counted(f"unique_combination_{m}_{'_'.join(columns)}", quality.check_unique_combination(tables[m], columns))
+              for m, columns in UNIQUE_COMBINATION_TESTS if m == model]
+    return _union(parts) if parts else None
+
+
+def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per declared test: failures and pass/fail status."""
+    reports = [model_tests(model, tables) for model in MODEL_ORDER]
+    return _union([r for r in reports if r is not None]).withColumn(
         "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
@@ -204,41 +205,88 @@ def tested_models(tests: list[tuple]) -> set[str]:
     return {name for test in tests for name in test if isinstance(name, str) and name in MODEL_ORDER}
 
 
+@dataclass(frozen=True)
+class Model:
+    """How one model is built, from the raw tables and the models it reads."""
+
+    build: Callable[[RawTrips, dict[str, DataFrame], tuple | None], DataFrame]
+    reads: tuple[str, ...] = ()
+    is_view: bool = False
+
+
+# Every model after those that it reads. Staging models are views, the fact is checked against its column contract.
+MODELS = {
+    "taxi_zone_lookup": Model(lambda raw, t, window: raw.zones),
+    "payment_type_lookup": Model(lambda raw, t, window: raw.payments),
+    "stg_green_tripdata": Model(lambda raw, t, window: staging.stage_green(raw.green, window), is_view=True),
+    "stg_yellow_tripdata": Model(lambda raw, t, window: staging.stage_yellow(raw.yellow, window), is_view=True),
+    "stg_fhv_tripdata": Model(lambda raw, t, window: staging.stage_fhv(raw.fhv, window), is_view=True),
+    "int_trips_unioned": Model(
+        lambda raw, t, window: staging.union_trips(t["stg_green_tripdata"], t["stg_yellow_tripdata"]),
+        ("stg_green_tripdata", "stg_yellow_tripdata")),
+    "int_trips": Model(lambda raw, t, window: trips.clean_trips(t["int_trips_unioned"], t["payment_type_lookup"]),
+                       ("int_trips_unioned", "payment_type_lookup")),
+    "dim_zones": Model(lambda raw, t, window: trips.dim_zones(t["taxi_zone_lookup"]), ("taxi_zone_lookup",)),
+    "fct_trips": Model(
+        lambda raw, t, window: quality.enforce_contract(trips.fact_trips(t["int_trips"], t["dim_zones"]), trips.FACT_TYPES),
+        ("int_trips", "dim_zones")),
+    "dim_vendors": Model(lambda raw, t, window: trips.dim_vendors(t["fct_trips"]), ("fct_trips",)),
+    "fct_monthly_zone_revenue": Model(lambda raw, t, window: trips.monthly_zone_revenue(t["fct_trips"]), ("fct_trips",)),
+}
+
+
+def store_model(name: str, raw: RawTrips, tables: dict[str, DataFrame], wh: Warehouse,
+                window: tuple | None = None) -> DataFrame:
+    """Build one model from those in ``tables`` and store it, or publish it if it is a view."""
+    model = MODELS[name]
+    built = model.build(raw, tables, window)
+    return wh.publish_view(built, name) if model.is_view else wh.replace(built, name)
+
+
 def materialize(raw: RawTrips, wh: Warehouse, window: tuple | None = None,
                 only: set[str] | None = None) -> BuiltWarehouse:
     """Store every model in dependency order in one namespace; return the stored tables.
 
-    Lookups become tables, staging models are views, every other model is
-    written once; the fact is checked against its column contract first.
     With ``only``, just those models are written; others stay unevaluated
     steps of the plans that need them.
     """
-    t: dict[str, DataFrame] = {}
-
-    def keep(df: DataFrame, model: str) -> DataFrame:
-        return wh.replace(df, model) if only is None or model in only else df
-
-    t["taxi_zone_lookup"] = keep(raw.zones, "taxi_zone_lookup")
-    t["payment_type_lookup"] = keep(raw.payments, "payment_type_lookup")
-    t["stg_green_tripdata"] = wh.publish_view(staging.stage_green(raw.green, window),
-                                              "stg_green_tripdata")
-    t["stg_yellow_tripdata"] = wh.publish_view(staging.stage_yellow(raw.yellow, window),
-                                               "stg_yellow_tripdata")
-    t["stg_fhv_tripdata"] = wh.publish_view(staging.stage_fhv(raw.fhv, window),
-                                            "stg_fhv_tripdata")
-    t["int_trips_unioned"] = keep(
-        staging.union_trips(t["stg_green_tripdata"], t["stg_yellow_tripdata"]),
-        "int_trips_unioned")
-    t["int_trips"] = keep(trips.clean_trips(t["int_trips_unioned"],
-                                                  t["payment_type_lookup"]), "int_trips")
-    t["dim_zones"] = keep(trips.dim_zones(t["taxi_zone_lookup"]), "dim_zones")
-    fact = quality.enforce_contract(trips.fact_trips(t["int_trips"], t["dim_zones"]),
-                                    trips.FACT_TYPES)
-    t["fct_trips"] = keep(fact, "fct_trips")
-    t["dim_vendors"] = keep(trips.dim_vendors(t["fct_trips"]), "dim_vendors")
-    t["fct_monthly_zone_revenue"] = keep(trips.monthly_zone_revenue(t["fct_trips"]),
-                                               "fct_monthly_zone_revenue")
-    return BuiltWarehouse(wh, t)
+    tables: dict[str, DataFrame] = {}
+    for name, model in MODELS.items():
+        if only is None or name in only or model.is_view:
+            tables[name] = store_model(name, raw, tables, wh, window)
+        else:
+            tables[name] = model.build(raw, tables, window)
+    return BuiltWarehouse(wh, tables)
+
+
+def gated_build(raw: RawTrips, wh: Warehouse, window: tuple | None = None, strict: bool = True) -> DataFrame:
+    """Build model after model, test each at once, and build nothing on one that failed.
+
+    Rows ``model``, ``status`` (passed, failed, skipped), ``failed_tests`` and
+    ``row_count``, also stored as ``model_results``. A skipped model keeps the table
+    it has from the last build. With ``strict``, failures are raised in the end.
+    """
+    tables: dict[str, DataFrame] = {}
+    status: dict[str, str] = {}
+    results = []
+    for name, model in MODELS.items():
+        if any(status[read] != "passed" for read in model.reads):
+            status[name] = "skipped"
+            results.append((name, "skipped", 0, None))
+            continue
+        tables[name] = store_model(name, raw, tables, wh, window)
+        tests = model_tests(name, tables)
+        failed = [] if tests is None else [r.test_name for r in tests.where("failures > 0").collect()]
+        status[name] = "failed" if failed else "passed"
+        if failed:
+            log.error("%s failed: %s", name, ", ".join(failed))
+        results.append((name, status[name], len(failed), tables[name].count()))
+    report = wh.replace(wh.spark.createDataFrame(
+        results, "model string, status string, failed_tests bigint, row_count bigint"), "model_results")
+    failed_models = [name for name, outcome in status.items() if outcome == "failed"]
+    if failed_models and strict:
+        raise DataTestFailure(report, failed_models)
+    return report
 
 
 def checked_report(built: BuiltWarehouse, strict: bool) -> DataFrame:

@@ -60,3 +60,16 @@ def upsert_partitions(batch: DataFrame, wh: Warehouse, name: str, key: str,
     staged = wh.replace(merged, f"{name}__merge_staging")
     staged.hint("rebalance", partition_col).write.insertInto(wh.qualified(name), overwrite=True)
     return wh.table(name)
+
+
+def insert_new(batch: DataFrame, wh: Warehouse, name: str, key: str | list[str], partition_col: str) -> None:
+    """Append the batch rows whose key the stored table lacks; copies inside the batch are all kept.
+
+    The key must determine the partition, so only partitions that the batch
+    touches are read. ``batch`` should be stored, as it is read twice.
+    """
+    current = wh.table(name)
+    known = current.where(touched_partitions(batch, partition_col))
+    keys = [key] if isinstance(key, str) else list(key)
+    fresh = merge.new_rows(batch, known, [*keys, partition_col]).select(*current.columns)
+    fresh.hint("rebalance", partition_col).write.insertInto(wh.qualified(name))

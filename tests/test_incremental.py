@@ -1,15 +1,20 @@
 """Incremental fact jobs against DuckDB statements and a step-by-step DuckDB replay."""
 
 import datetime as dt
+from dataclasses import replace
 
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.jobs import incremental as jobs
 from cabflow.jobs import incremental_sql
 from cabflow.jobs.warehouse_sql import MODEL_CTES
-from cabflow.operators import merge
+from cabflow.operators import merge, staging, trips
+from cabflow.plans import incremental, refresh
+from cabflow.sinks.catalog import Warehouse
+from cabflow.sources.tables import RawTrips, read_table
 from expected import assert_same_bag, duck
 
 CASES = [
@@ -75,3 +80,58 @@ def test_upsert_replaces_inserts_and_keeps_columns(spark):
     batch = spark.createDataFrame([("b", 20, "n"), ("c", 3, "n")], "k string, v int, extra string")
     got = {tuple(r) for r in merge.upsert(target, batch, "k").collect()}
     assert got == {("a", 1, "x", None), ("b", 20, None, "n"), ("c", 3, None, "n")}
+
+
+def test_scheduled_refresh_keeps_fact_and_mart_complete(spark, sf_small):
+    wh = Warehouse.fresh(spark, "refresh_test")
+    runs = jobs.run_scheduled_warehouse_refresh(spark, sf_small, wh)
+    assert_same_bag(runs, duck(sf_small, incremental_sql.SCHEDULED_WAREHOUSE_REFRESH_SQL))
+    raw = RawTrips.load(spark, sf_small)
+    landed = read_table(spark, sf_small, "file_landings").select(F.col("file_name").alias("source_file")).distinct()
+    full = incremental.fact_from_raw(replace(raw, green=raw.green.join(landed, "source_file", "left_semi"),
+                                             yellow=raw.yellow.join(landed, "source_file", "left_semi")))
+    fact, mart = wh.table("fct_trips").select(*full.columns), trips.monthly_zone_revenue(full)
+    assert fact.exceptAll(full).isEmpty() and full.exceptAll(fact).isEmpty()
+    assert_same_bag(wh.table("fct_monthly_zone_revenue").select(*mart.columns), mart.toPandas())
+    # The same runs from another session's view of the tables add nothing.
+    again = jobs.run_scheduled_warehouse_refresh(spark, sf_small, Warehouse(spark, wh.database, wh.root))
+    assert again.count() == runs.count() and wh.table("fct_trips").count() == fact.count()
+
+
+def test_refresh_finishes_a_run_that_broke_off(spark, sf_small, monkeypatch):
+    raw = RawTrips.load(spark, sf_small)
+    wh, zones = Warehouse.fresh(spark, "refresh_test"), trips.dim_zones(raw.zones)
+    rows = staging.union_trips(staging.stage_green(raw.green), staging.stage_yellow(raw.yellow))
+    first, second = rows.where("month(pickup_datetime) < 4"), rows.where("month(pickup_datetime) between 3 and 5")
+    refresh.refresh(first, 1, dt.datetime(2021, 1, 1), raw.payments, zones, wh)
+    with monkeypatch.context() as broken:
+        broken.setattr(trips, "monthly_zone_revenue", lambda fact: 1 / 0)  # made to fail after the fact is written
+        with pytest.raises(ZeroDivisionError):
+            refresh.refresh(second, 1, dt.datetime(2021, 2, 1), raw.payments, zones, wh)
+    refresh.refresh(second, 1, dt.datetime(2021, 2, 1), raw.payments, zones, wh)
+    runs = {r.run_at.month: r for r in wh.table(refresh.RUNS).collect()}
+    assert runs[2].added > 0 and runs[2].replaced == 0 and runs[1].fact_trips + runs[2].added == runs[2].fact_trips
+
+
+def test_repair_restores_the_full_fact(spark, sf_small):
+    raw = RawTrips.load(spark, sf_small)
+    full, wh = incremental.fact_from_raw(raw), Warehouse.fresh(spark, "repair_test")
+    # A stored fact that lacks some trips and has others with a NULL or another amount, made up for the test.
+    broken = full.where("day(pickup_datetime) != 3").withColumns({
+        "rate_code_id": F.when(F.dayofmonth("pickup_datetime") != 4, F.col("rate_code_id")),
+        "total_amount": F.when(F.dayofmonth("pickup_datetime") == 5, F.col("total_amount") + 1).otherwise(F.col("total_amount"))
+                         .cast("decimal(18,3)")})
+    incremental.store_fact(broken, wh, "fct_trips", incremental.MONTH_PARTITION)
+    report, before, after = incremental.repair_fact(full, wh).toPandas(), broken.toPandas(), full.toPandas()
+    day = after.pickup_datetime.dt.day
+    assert report.added.sum() == (day == 3).sum()
+    assert report.replaced.sum() == ((day == 4) & after.rate_code_id.notna() | (day == 5)).sum()
+    months = after.groupby([after.service_type, after.pickup_datetime.dt.to_period("M").dt.start_time.dt.date])
+    sums = before.groupby([before.service_type, before.pickup_datetime.dt.to_period("M").dt.start_time.dt.date]).total_amount.sum()
+    for row in report.itertuples():
+        group = months.get_group((row.service_type, row.pickup_month))
+        assert (row.trips_after, row.total_after) == (len(group), group.total_amount.sum())
+        assert row.total_before == sums.get((row.service_type, row.pickup_month), 0)
+    fixed = wh.table("fct_trips").select(*full.columns)
+    assert fixed.exceptAll(full).isEmpty() and full.exceptAll(fixed).isEmpty()
+    assert incremental.repair_fact(full, wh).isEmpty()

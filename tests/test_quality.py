@@ -1,12 +1,17 @@
 """Data-quality jobs against DuckDB statements, and checks that catch planted faults."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.jobs import quality as jobs
 from cabflow.jobs import quality_sql
 from cabflow.operators import quality, trips
+from cabflow.plans import warehouse as plan
+from cabflow.sinks.catalog import Warehouse
+from cabflow.sources.tables import RawTrips
 from expected import assert_same_bag, duck
 
 CASES = [
@@ -101,3 +106,32 @@ def test_windowed_build_counts_only_the_window(spark, sf_small):
     assert counts["stg_fhv_tripdata"] == expected.f
     assert counts["taxi_zone_lookup"] == expected.z == counts["dim_zones"]
     assert counts["int_trips"] <= counts["int_trips_unioned"]
+
+
+def test_nothing_is_built_on_a_failed_model(spark, sf_small):
+    raw, wh = RawTrips.load(spark, sf_small), Warehouse.fresh(spark, "gated")
+    # Trips between zones that the dimension has, so that all tests can pass.
+    known = [F.col(c).between(1, 263) for c in ("PULocationID", "DOLocationID")]
+    clean = replace(raw, green=raw.green.where(known[0] & known[1]), yellow=raw.yellow.where(known[0] & known[1]))
+    assert {r.status for r in plan.gated_build(clean, wh).collect()} == {"passed"}
+    built = {name: wh.table(name).count() for name in ("fct_trips", "dim_vendors", "fct_monthly_zone_revenue")}
+    # A payment code that is listed twice, made up for the test.
+    broken = replace(clean, payments=raw.payments.union(raw.payments.limit(1)), green=clean.green.limit(10))
+    with pytest.raises(plan.DataTestFailure) as failure:
+        plan.gated_build(broken, wh)
+    got = {r.model: (r.status, r.failed_tests, r.row_count) for r in failure.value.report.collect()}
+    assert got["payment_type_lookup"] == ("failed", 1, 8)
+    skipped = {"int_trips", "fct_trips", "dim_vendors", "fct_monthly_zone_revenue"}
+    assert {name for name, result in got.items() if result == ("skipped", 0, None)} == skipped
+    assert {name for name, result in got.items() if result[0] == "passed"} == set(plan.MODELS) - skipped - {"payment_type_lookup"}
+    assert {name: wh.table(name).count() for name in built} == built
+
+
+def test_given_trips_fail_the_relationship_tests(spark, sf_small):
+    got = {r.model: tuple(r[1:]) for r in jobs.run_gated_warehouse_build(spark, sf_small, strict=False).collect()}
+    expected = duck(sf_small, quality_sql.BUILD_WAREHOUSE_SQL).set_index("model").row_count
+    tests = duck(sf_small, quality_sql.QUALITY_REPORT_SQL)
+    failed = ((tests.model == "fct_trips") & (tests.status == "fail")).sum()
+    assert failed > 0 and got["fct_trips"] == ("failed", failed, expected["fct_trips"])
+    assert got["dim_vendors"] == got["fct_monthly_zone_revenue"] == ("skipped", 0, None)
+    assert all(got[m] == ("passed", 0, expected[m]) for m in set(got) - {"fct_trips", "dim_vendors", "fct_monthly_zone_revenue"})
