@@ -113,6 +113,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> Dat
     """
     seeds = stored(_seeds(docs, window, seed), "seeds")
     joined = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    joined = stored(joined.select("seed"), "joined-seeds")  # joined from there, a seed that very many texts have is split over tasks
     shared = stored(seeds.join(joined, "seed", "left_semi").groupBy(*_ROW).agg(F.collect_list("at").alias("seeds")), "shared-seeds")
     runs = _extensions(join_found(docs, shared, _ROW).where("seeds is not null"), window, seed)
     # Where an earlier document is known already, the run need not meet the others.
