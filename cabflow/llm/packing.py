@@ -12,7 +12,7 @@ import math
 from bisect import bisect_left, insort
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.similar import similarity_join
@@ -57,7 +57,8 @@ def _bitmaps(values: pd.Series) -> list[int]:
     return [bits.get(value, 0) for value in values]
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, shard_documents: int = SHARD_DOCUMENTS,
+         near_copies: Column | None = None) -> DataFrame:
     """Assign every document to sequences of ``capacity`` words.
 
     Rows ``doc_id``, ``piece``, ``first_word``, ``n_words``, ``sequence_id``,
@@ -65,16 +66,19 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, shard_documents: int = SHARD
     each a sequence of its own, and a rest that is packed like other documents.
     Documents without words take no room but have a row; a null source or a
     text without words conflicts with nothing. Repeated rows are packed each.
-    Near copies are the texts of one class of ``similarity_join``.
+    Near copies are the texts of one class of ``similarity_join``, unless
+    ``near_copies`` gives a value that only they have in common.
     """
     prepare_workers(docs.sparkSession)
     rows = docs.select(
         "doc_id", F.xxhash64("source").alias("source"), F.col("source").isNull().alias("no_source"),
         F.xxhash64("text").alias("content"),
-        F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).alias("words"))
-    # Texts are compared under their own hash, as ids can be null or repeated.
-    classes = similarity_join(docs.select(F.xxhash64("text").alias("doc_id"), "text"))
-    rows = rows.join(classes.select(F.col("doc_id").alias("content"), F.col("class_id").alias("cluster")), "content")
+        F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).alias("words"),
+        (F.lit(None).cast("long") if near_copies is None else F.xxhash64(near_copies)).alias("cluster"))
+    if near_copies is None:
+        # Texts are compared under their own hash, as ids can be null or repeated.
+        classes = similarity_join(docs.select(F.xxhash64("text").alias("doc_id"), "text"))
+        rows = rows.drop("cluster").join(classes.select(F.col("doc_id").alias("content"), F.col("class_id").alias("cluster")), "content")
     shards = max(1, math.ceil(docs.count() / shard_documents))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "content", "source"), F.lit(shards)).cast("long"))
 

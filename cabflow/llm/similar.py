@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected_components
-from cabflow.llm.stored import stored
+from cabflow.llm.stored import drop_found, keep_found, stored
 from cabflow.llm.words import hash_words, in_pieces, window_hashes
 from cabflow.llm.workers import prepare_workers
 
@@ -195,7 +195,7 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRA
     met = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     # Whatever shares a band is compared within one group, found by linking each bucket to its first member.
     groups = stored(connected_components(entries.join(met, "bucket").select("id", "first")), "candidate-groups")
-    sets = _sets(texts.join(groups.select("id"), "id", "left_semi"), n).dropDuplicates(["id"])
+    sets = _sets(keep_found(texts, groups, "id"), n).dropDuplicates(["id"])
     counts = copies.groupBy(F.col("twin").alias("id")).agg(F.count("*").alias("copies"), F.max("size").alias("size"))
     groups = groups.join(counts, "id").select("id", F.col("component").alias("group"), "size", "copies")
     compared = stored(_compare(groups, sets, threshold), "compared-sets")
@@ -209,3 +209,20 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRA
             .join(found, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def keep_first(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM_WORDS) -> DataFrame:
+    """One document of each class of near duplicates: that with the smallest ``doc_id``, null first.
+
+    Rows are told apart by id and text, so texts that share an id are each judged
+    for themselves, and of rows that repeat both, one stays.
+    """
+    key, keyed = "__row_key", docs.withColumn("__row_key", F.xxhash64("doc_id", "text"))
+    classes = similarity_join(keyed.select(F.col(key).alias("doc_id"), "text"), threshold, n).toDF(key, "class", "links")
+    ids = stored(keyed.groupBy(key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")).join(classes, key), "row-classes")
+    first = ids.groupBy("class").agg(F.min(F.struct("doc_id", key)).alias("first")).select("class", f"first.{key}")
+    later = stored(ids.join(first, ["class", key], "left_anti").select(key), "near-duplicates")
+    kept, repeated = drop_found(keyed, later, key), ids.where("rows > 1")
+    if not repeated.isEmpty():
+        kept = drop_found(kept, repeated, key).union(keep_found(kept, repeated, key).dropDuplicates([key]))
+    return kept.select(*docs.columns)

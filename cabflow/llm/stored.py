@@ -22,6 +22,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """Ids to compare texts with: sent to the texts if they are few enough, else both sides are shuffled."""
+    return F.broadcast(ids) if ids.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS else ids
+
+
+def keep_found(docs: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """The documents whose ``key`` is in ``found``, which should be stored."""
+    return docs.join(_sent(found.select(key)), key, "left_semi")
+
+
+def drop_found(docs: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """The documents whose ``key`` is not in ``found``, which should be stored."""
+    return docs.join(_sent(found.select(key)), key, "left_anti")
+
+
 def join_found(docs: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
     """All documents with what was ``found`` in some of them, null for the others.
 
