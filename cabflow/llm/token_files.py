@@ -17,7 +17,9 @@ Spark writes to, and a failed task leaves no half-written segment behind.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,12 +29,15 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.words import in_pieces
 from cabflow.llm.workers import prepare_workers
+from cabflow.session import broadcast_if_small
 
 BLOCK = 128
 PERCENTILE = 90
 SEGMENT_IDS = 1 << 20
 END_ID = 2
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
+# Unicode's white space, which is what the tokenizer's patterns go by; Python's own \s has more.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _HEADER = np.dtype([("magic", "S4"), ("ids", "<u4"), ("blocks", "<u4")])
 _INDEX = np.dtype([("start", "<u4"), ("least", "<u4"), ("width", "u1"), ("exceptions", "u1")])
 
@@ -118,37 +123,38 @@ def _unpack(rows: np.ndarray, width: int) -> np.ndarray:
 class WordEncoder:
     """A byte-level BPE tokenizer that remembers the ids of words.
 
-    Such a tokenizer never merges across the start of a space that follows
-    other text, so a text can be cut there and each distinct word encoded once.
-    Texts where three white-space characters meet before a word, or two at the
-    end, are encoded whole, since such runs are split by what follows them.
+    Such a tokenizer never merges from a visible character into the white space
+    after it. So each run of white space with the word that follows is encoded on its
+    own, and every distinct one once. Words not met for a long time are forgotten.
     """
 
     def __init__(self, tokenizer_path: str):
-        import re
-
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.runs = re.compile(r"\s  |\s \Z")
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.split = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        whole = {i for i, text in enumerate(texts) if self.runs.search(text)}
-        cut = [[] if i in whole else text.split(" ") for i, text in enumerate(texts)]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({word for words in cut for word in words[1:]} - known.keys())
-        known.update(zip(new, self._encode([" " + word for word in new])))
-        first = self._encode([texts[i] if i in whole else words[0] for i, words in enumerate(cut)])
-        return [head + b"".join([known[word] for word in words[1:]]) for head, words in zip(first, cut)]
+        cut = [self.split(text) for text in texts]
+        missing = set().union(*cut) - self.recent.keys()
+        known = missing & self.older.keys()
+        self.recent.update((word, self.older[word]) for word in known)
+        new = list(missing - known)
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.recent[word] = np.array(encoded.ids, "<u4").tobytes()
+        result = [b"".join(map(self.recent.__getitem__, words)) for words in cut]
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.older, self.recent = self.recent, {}
+        return result
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer_path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID,
@@ -164,12 +170,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        encoder, part, number = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, number, before = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0, 0
         ids, lengths, held = [], [], []
 
         def segment() -> pd.DataFrame:
             payload = pack_ids(np.frombuffer(b"".join(held), "<u4"))
-            return pd.DataFrame({"part": [part], "segment": [number], "n_ids": [sum(lengths)],
+            return pd.DataFrame({"part": [part], "segment": [number], "before": [before], "n_ids": [sum(lengths)],
                                  "doc_ids": [ids], "lengths": [lengths], "payload": [payload]})
 
         for batch in batches:
@@ -182,13 +188,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
                     lengths.append(len(encoded) // 4 + 1)
                 if sum(lengths) >= segment_ids:
                     yield segment()
-                    number, ids, lengths, held = number + 1, [], [], []
+                    number, before, ids, lengths, held = number + 1, before + sum(lengths), [], [], []
         if held:
             yield segment()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(encode, "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, payload binary")
+     .mapInPandas(encode, "part int, segment int, before long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary")
      .write.parquet(path))
 
 
@@ -204,14 +210,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     prepare_workers(spark)
     segments = spark.read.parquet(path)
-    earlier = (Window.unboundedPreceding, -1)
     # One row for each written part: their running total is small whatever the corpus.
-    parts = (segments.groupBy("part").agg(F.sum("n_ids").alias("n"))
-             .select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(*earlier)), F.lit(0)).alias("base")))
-    within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment").rowsBetween(*earlier))
-    starts = (segments.select("part", "segment", F.coalesce(within, F.lit(0)).alias("within")).join(parts, "part")
-              .select("part", "segment", (F.col("base") + F.col("within")).alias("before")))
-    return (segments.join(starts, ["part", "segment"]).select("doc_ids", "lengths", "payload", "before")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    return (segments.join(broadcast_if_small(parts), "part")
+            .select("doc_ids", "lengths", "payload", (F.col("base") + F.col("before")).alias("before"))
             .mapInPandas(decode, "doc_id long, start long, ids binary"))
 
 
