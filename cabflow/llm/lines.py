@@ -129,11 +129,11 @@ def repeated_lines(docs: DataFrame, min_near: int = MIN_WORDS_NEAR) -> DataFrame
     return same.union(near).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_near: int = MIN_WORDS_NEAR) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_near: int = MIN_WORDS_NEAR, count: str = "lines_dropped") -> DataFrame:
     """The documents without their repeated lines (see ``repeated_lines``).
 
-    All rows and columns stay; ``text`` is shortened, and the new column
-    ``lines_dropped`` counts the lines that went. Null texts stay null.
+    All rows and columns stay; ``text`` is shortened, and the column ``count``
+    tells how many lines went; it replaces one of that name. Null texts stay null.
     """
     dropped = repeated_lines(docs, min_near).toDF("__id", "__lines")
 
@@ -150,5 +150,5 @@ def drop_repeated_lines(docs: DataFrame, min_near: int = MIN_WORDS_NEAR) -> Data
     marked = docs.join(dropped, docs["doc_id"] == dropped["__id"], "left")
     shortened = F.when(F.col("__lines").isNull(), docs["text"]).otherwise(
         cut(F.when(F.col("__lines").isNotNull(), docs["text"]), F.col("__lines")))
-    columns = [shortened.alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return marked.select(*columns, F.coalesce(F.size("__lines"), F.lit(0)).alias("lines_dropped"))
+    columns = [shortened.alias("text") if c == "text" else docs[c] for c in docs.columns if c != count]
+    return marked.select(*columns, F.coalesce(F.size("__lines"), F.lit(0)).alias(count))

@@ -27,8 +27,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that an earlier document has, and documents of which nothing is left."""
-    shorter = lines.drop_repeated_lines(docs)
-    shorter = shorter.where("lines_dropped = 0 or text rlike '\\\\S'")
+    dropped = "__lines_dropped"
+    shorter = lines.drop_repeated_lines(docs, count=dropped).where(f"{dropped} = 0 or text rlike '\\\\S'")
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return shorter.select(*docs.columns)
@@ -36,8 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each class of near duplicates."""
-    later = similar.similarity_join(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return similar.keep_first(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Assign the documents to training sequences."""
-    return packing.pack(docs)
+    """Assign the documents to training sequences. Near copies are gone by now, so only equal texts are kept apart."""
+    return packing.pack(docs, near_copies=F.col("text"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
