@@ -79,10 +79,12 @@ def _choose_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return at, hashes[at]
 
 
-def _deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts anchors into buckets, and where each bucket begins in it (one more entry ends the last)."""
+def _deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The order that puts anchors into buckets; each bucket that occurs, with its start and end in that order."""
     bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    return np.argsort(bucket, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    return order, list(zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]))
 
 
 def _list_anchors(docs: DataFrame, buckets: int) -> DataFrame:
@@ -94,22 +96,22 @@ def _list_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 _, bounds, at, hashes = _anchors([t.encode() for t in texts[piece]])
                 owner, (order, cuts) = np.searchsorted(bounds, at, "right") - 1, _deal(hashes, buckets)
                 owner, low, rows = owner[order], hashes.astype(np.uint32)[order], []
-                for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    if a < b:  # a bucket's anchors are still in the order of the texts
-                        starts = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
-                        rows.append((bucket, keys[piece][owner[a:b][starts]], np.diff(starts, append=b - a), low[a:b].tobytes()))
+                for bucket, a, b in cuts:  # a bucket's anchors are still in the order of the texts
+                    starts = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
+                    rows.append((bucket, keys[piece][owner[a:b][starts]], np.diff(starts, append=b - a), low[a:b].tobytes()))
                 yield pd.DataFrame(rows, columns=["bucket", "keys", "counts", "anchors"])
 
     return docs.mapInPandas(run, "bucket int, keys array<long>, counts array<int>, anchors binary")
 
 
 def _by_text(keys: np.ndarray, values: np.ndarray, buckets: int) -> pd.DataFrame:
-    """Values of many texts as a few rows, one for each bucket of texts."""
+    """Values of many texts as a few rows, one for each bucket of texts that occurs."""
     bucket = keys.view(np.uint64) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-    return pd.DataFrame({"texts": np.arange(buckets), "keys": [keys[p].tobytes() for p in parts],
+    bucket = bucket[order]
+    starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[:len(keys)])
+    parts = np.split(order, starts[1:]) if len(keys) else []
+    return pd.DataFrame({"texts": bucket[starts].astype(np.int32), "keys": [keys[p].tobytes() for p in parts],
                          "values": [values[p].tobytes() for p in parts]})
 
 
@@ -186,7 +188,7 @@ def _surroundings(docs: DataFrame, buckets: int) -> DataFrame:
                 rows["key"], rows["doc"] = part["key"].to_numpy()[owner], part["doc_id"].to_numpy()[owner]
                 rows["at"], rows["low"], rows["high"], rows["context"] = at - bounds[owner] - REACH, low, high, context
                 packed = [(bucket, b - a, pa.compress(rows[a:b].tobytes(), codec="zstd", asbytes=True))
-                          for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                          for bucket, a, b in cuts]
                 yield pd.DataFrame(packed, columns=["bucket", "n", "rows"])
 
     return docs.mapInPandas(run, "bucket int, n int, rows binary")
@@ -315,8 +317,7 @@ def _covered_in_crowds(docs: DataFrame, buckets: int) -> DataFrame:
                 known = _by_text(*_stretches(windows[earlier]), buckets).assign(open=False)
                 # The others are dealt by their hash, to meet those of other pieces.
                 others = _by_text(hashes[0][~earlier].view(np.int64), windows[~earlier], buckets).assign(open=True)
-                dealt = pd.concat([known, others])
-                yield dealt[dealt["keys"].str.len() > 0]
+                yield pd.concat([known, others])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(group["keys"]), np.uint64)
