@@ -28,6 +28,7 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 MIN_VALUE = 8
+SLICE = 1024
 FALSE_DISCOVERIES = 0.01
 LENGTH_CLASSES = (24, 32, 48, 96)
 # Two letters of a text are equal with at least this probability in the languages of Europe, three with the second.
@@ -43,18 +44,34 @@ def find_spans(text: Column, pattern: str) -> Column:
     """All matches of a pattern, leftmost first, never overlapping: array of (start, end, match), end exclusive.
 
     Positions count characters and follow from the lengths of the matches and
-    of the pieces between them. The pattern must not match nothing.
+    of the pieces between them. They are summed up in slices, as an array is copied
+    whenever it grows. The pattern must not match nothing.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern).alias("between"))
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
 
-    def add(found: Column, x: Column) -> Column:
-        start = F.coalesce(F.get(found, F.size(found) - 1)["end"], F.lit(0)) + F.length(x["0"])
-        span = F.struct(start.alias("start"), (start + F.length(x["1"])).alias("end"), x["1"].alias("match"))
-        return F.when(x["1"].isNull(), found).otherwise(F.concat(found, F.array(span)))
+    def add(done: Column, x: Column) -> Column:
+        start = done["end"] + F.length(x["between"])
+        end = start + F.length(x["matches"])
+        span = F.struct(start.alias("start"), end.alias("end"), x["matches"].alias("match"))
+        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    def in_slices(x: Column) -> Column:
+        pairs = F.arrays_zip(x["matches"], F.slice(x["between"], 1, F.size(x["matches"])).alias("between"))
+        return F.transform(F.array(pairs), lambda p: F.transform(
+            F.sequence(F.lit(1), F.size(p), F.lit(SLICE)), lambda at: F.aggregate(
+                F.slice(p, at, SLICE), F.struct(F.lit(0).alias("end"), none.alias("spans")), add)))[0]
+
+    def joined(slices: Column) -> Column:
+        ends = F.aggregate(slices, F.array(F.lit(0)), lambda ends, s: F.concat(ends, F.array(F.element_at(ends, -1) + s["end"])))
+        starts = F.slice(ends, 1, F.size(slices))
+        return F.flatten(F.transform(F.arrays_zip(slices.alias("slice"), starts.alias("from")), lambda s: F.transform(
+            s["slice"]["spans"], lambda span: F.struct((span["start"] + s["from"]).alias("start"), (span["end"] + s["from"]).alias("end"),
+                                                       span["match"].alias("match")))))
 
-    pieces = F.arrays_zip(F.split(text, pattern), matches)
-    return F.when(F.size(matches) == 0, none).otherwise(F.aggregate(pieces, none, add))
+    # One step per expression keeps each of them evaluated once.
+    spans = F.transform(F.transform(F.array(found), lambda x: F.when(F.size(x["matches"]) > 0, in_slices(x))), joined)[0]
+    return F.coalesce(spans, none)
 
 
 def _randomness(span: Column) -> Column:

@@ -141,12 +141,13 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, empty, tmp_path)
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Made-up white space and special strings, where words depend on what follows.
-    odd = ["a  b", "a   b", " lead", "end ", "end  ", "x\n  y", "x\n y\t z", "<|endoftext|> it's", "    q", "  "]
-    rows = spark.createDataFrame([(100 + i, t, "en", None, 0) for i, t in enumerate(odd)], DOCS).union(docs)
+    rng = random.Random(11)
+    pieces = ["a", "it's", "12", "!", "<|endoftext|>", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\u3000", "\u200b", "\x1c", "é", "日本"]
+    odd = ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(1000)] + ["a  b", "a   b", " lead", "end ", "end  ", "x\n  y", "x\n y\t z", "<|endoftext|> it's", "    q", "  "]
+    rows = spark.createDataFrame([(1000 + i, t, "en", None, 0) for i, t in enumerate(odd)], DOCS).union(docs)
     token_files.write_tokens(rows.repartition(3), str(tmp_path / "t"), path, segment_ids=500)
     got = sorted(map(tuple, token_files.token_digests(token_files.read_tokens(spark, str(tmp_path / "t"))).collect()))
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     expected, start = [], 0
     for row in sorted(rows.collect(), key=lambda r: (r.doc_id, r.text or "")):
         ids = tokenizer.encode(row.text or "", add_special_tokens=False).ids + [token_files.END_ID]
@@ -170,6 +171,17 @@ def test_secrets(spark):
                      3: [], 4: [], 5: []}
 
 
+def test_spans_are_those_of_the_pattern(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["ab1", "AB", " ", "é", "\n", "-"], k=k)) for k in (0, 1, 5, 60, 30000)]
+    pattern = "[A-Za-z0-9]{4,}"
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").select(
+        "id", secret_scan.find_spans(F.col("text"), pattern).alias("spans")).collect()
+    assert max(len(r.spans) for r in found) > secret_scan.SLICE
+    for row in found:
+        assert [tuple(s) for s in row.spans] == [(*m.span(), m.group()) for m in re.finditer(pattern, texts[row.id])]
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(7)
     for _ in range(500):
