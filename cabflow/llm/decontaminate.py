@@ -133,18 +133,23 @@ def leaks_in(text: Column, benchmark: DataFrame, min_match: int = MIN_MATCH, thr
     """The benchmark items whose words a text covers to at least ``threshold``.
 
     An array of ``item_id``, ``words`` (of the item), ``covered`` and ``tiles``
-    (the matches), by item. Case and punctuation do not count. Items that are
-    null or shorter than ``min_match`` words match nothing; null texts hold none.
+    (the matches), by block of items. Case and punctuation do not count. An item of
+    fewer than ``min_match`` words must be met as a whole; items without words match
+    nothing, and null texts hold none.
 
-    The items go to the tasks in blocks of bounded size, one matcher for each
-    block, so a benchmark of any size fits.
+    There is one matcher for each block of items. They are all sent to the tasks, so
+    the benchmark must fit into a worker's memory about twenty times over.
     """
     prepare_workers(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
     own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    parts = (items.where(own == block).toPandas() for block in range(blocks))
-    return F.concat(*(_matcher(part, min_match, threshold)(text) for part in parts))
+    found = [F.array().cast("array<struct<item_id:bigint,words:int,covered:int,tiles:int>>")]
+    for block in range(blocks):
+        part = items.where(own == block).toPandas()
+        shortest = np.minimum(np.diff(hash_words(part["text"])[1]), min_match)
+        found += [_matcher(part[shortest == n], int(n), threshold)(text) for n in np.unique(shortest[shortest > 0])]
+    return F.concat(*found)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,

@@ -61,6 +61,29 @@ def test_similar_documents(docs, empty):
     assert similar.similarity_join(empty).count() == 0
 
 
+def test_similarity_of_all_pairs(spark):
+    rng = random.Random(12)
+    texts = [words(60 + i, 80).split() for i in range(6)]
+    rows = []
+    for i in range(90):  # copies with up to ten words changed, so that some pairs lie below the threshold
+        text = list(rng.choice(texts))
+        for _ in range(rng.randint(0, 4)):
+            text[rng.randrange(80)] = f"new{rng.randrange(9)}"
+        rows.append((i, " ".join(text)))
+    grams = {i: {tuple(t.split()[j:j + 5]) for j in range(76)} for i, t in rows}
+    near = {i: {j for j in grams if j != i and len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j])} for i in grams}
+    classes = {}
+    for i in grams:
+        reached, open_ = {i}, [i]
+        while open_:
+            more = near[open_.pop()] - reached
+            reached |= more
+            open_ += more
+        classes[i] = min(reached)
+    got = {r.doc_id: (r.class_id, r.n_links) for r in similar.similarity_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (classes[i], len(near[i])) for i in grams} and len(set(classes.values())) > 6
+
+
 def test_bands_reach_the_recall():
     bands, rows = similar.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= similar.MAX_HASHES
@@ -98,6 +121,8 @@ def test_nearest_neighbours(spark):
 def test_leaks_are_found_though_reordered(spark, docs, empty):
     parts = [words(20, 9), words(21, 9), words(22, 9)]
     items = spark.createDataFrame([(1, ". ".join(parts)), (2, None), (3, "too short"), (4, words(23, 30))], "item_id long, text string")
+    short = spark.createDataFrame([(1, "It is Too short."), (2, "too, long"), (3, None), (4, "short too")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.words, r.tiles) for r in decontaminate.find_leaks(short, items).collect()] == [(1, 3, 2, 1)]
     held = spark.createDataFrame([(1, f"{words(24, 50)} {parts[2].upper()}, {parts[0]} {words(25, 40)} {parts[1]}"),
                                   (2, f"{words(26, 50)} {parts[1]}"), (3, None)], "doc_id long, text string")
     found = decontaminate.find_leaks(held, items).collect()
@@ -233,6 +258,33 @@ def test_repeated_lines_go(spark, docs, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_are_those_of_all_pairs(spark):
+    rng = random.Random(13)
+    rows = [(i, "\n".join(" ".join(rng.choice("abc") for _ in range(rng.randint(7, 10))) for _ in range(4))) for i in range(60)]
+
+    def alike(a: list, b: list) -> bool:
+        if a == b:
+            return True
+        if min(len(a), len(b)) < lines.MIN_WORDS_NEAR or abs(len(a) - len(b)) > 1:
+            return False
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        long, short = (a, b) if len(a) > len(b) else (b, a)
+        return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+    seen, expected = [], {}
+    for i, text in rows:
+        gone = []
+        for number, line in enumerate(text.split("\n")):
+            if any(alike(line.split(), other) for other in seen):
+                gone.append(number)
+            seen.append(line.split())
+        if gone:
+            expected[i] = gone
+    got = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.lines for r in got} == expected
+
+
 def test_short_lines_go_only_for_exact_repeats(spark):
     rows = [(1, "All rights reserved.\n--\nso it goes on"), (2, "all rights reserved\n--\nso it goes off\nEnd"), (3, "end\nends")]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
