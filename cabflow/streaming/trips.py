@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.operators import staging, trips
 from cabflow.sinks.catalog import Warehouse
+from cabflow.sinks.merges import touched_partitions
 from cabflow.session import broadcast_if_small
 
 CLEAN_TABLE = "int_trips"
@@ -56,12 +57,11 @@ class TripStreamTargets:
 def merge_batch(batch: DataFrame, targets: TripStreamTargets) -> None:
     """Fold one micro-batch of unioned trips into clean trips and the mart."""
     wh = targets.warehouse.bound_to(batch.sparkSession)
-    dates = [r.pickup_date for r in batch.select(F.to_date("pickup_datetime").alias("pickup_date"))
-                                          .distinct().collect()]
-    if not dates:
+    if batch.isEmpty():
         return
+    day = F.to_date("pickup_datetime")
     if wh.exists(CLEAN_TABLE):
-        stored = wh.table(CLEAN_TABLE).where(F.col("pickup_date").isin(dates))
+        stored = wh.table(CLEAN_TABLE).where(touched_partitions(batch.select(day.alias("pickup_date")), "pickup_date"))
         prior = stored.select(*staging.UNIONED)
         combined = prior.unionByName(batch.select(*staging.UNIONED))
     else:
@@ -74,9 +74,8 @@ def merge_batch(batch: DataFrame, targets: TripStreamTargets) -> None:
             wh.qualified(CLEAN_TABLE), overwrite=True)
     else:
         wh.replace(staged, CLEAN_TABLE, partition_by=["pickup_date"])
-    months = sorted({d.replace(day=1) for d in dates})
-    clean = wh.table(CLEAN_TABLE).where(
-        F.trunc("pickup_date", "month").isin(months)).drop("pickup_date")
+    months = touched_partitions(batch.select(F.trunc(day, "month").alias("_month")), "_month")
+    clean = wh.table(CLEAN_TABLE).withColumn("_month", F.trunc("pickup_date", "month")).where(months).drop("pickup_date", "_month")
     mart = trips.monthly_zone_revenue(trips.fact_trips(clean, trips.dim_zones(targets.zones)))
     if wh.exists(MART_TABLE):
         staged_mart = wh.replace(mart, f"{MART_TABLE}__batch")

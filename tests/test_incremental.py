@@ -83,19 +83,18 @@ def test_upsert_replaces_inserts_and_keeps_columns(spark):
 
 
 def test_scheduled_refresh_keeps_fact_and_mart_complete(spark, sf_small):
-    wh = Warehouse.fresh(spark, "refresh_test")
-    runs = jobs.run_scheduled_warehouse_refresh(spark, sf_small, wh)
-    assert_same_bag(runs, duck(sf_small, incremental_sql.SCHEDULED_WAREHOUSE_REFRESH_SQL))
-    raw = RawTrips.load(spark, sf_small)
-    landed = read_table(spark, sf_small, "file_landings").select(F.col("file_name").alias("source_file")).distinct()
-    full = incremental.fact_from_raw(replace(raw, green=raw.green.join(landed, "source_file", "left_semi"),
-                                             yellow=raw.yellow.join(landed, "source_file", "left_semi")))
-    fact, mart = wh.table("fct_trips").select(*full.columns), trips.monthly_zone_revenue(full)
-    assert fact.exceptAll(full).isEmpty() and full.exceptAll(fact).isEmpty()
-    assert_same_bag(wh.table("fct_monthly_zone_revenue").select(*mart.columns), mart.toPandas())
-    # The same runs from another session's view of the tables add nothing.
-    again = jobs.run_scheduled_warehouse_refresh(spark, sf_small, Warehouse(spark, wh.database, wh.root))
-    assert again.count() == runs.count() and wh.table("fct_trips").count() == fact.count()
+    wh, expected = Warehouse.fresh(spark, "refresh_test"), duck(sf_small, incremental_sql.SCHEDULED_WAREHOUSE_REFRESH_SQL)
+    raw, landings = RawTrips.load(spark, sf_small), read_table(spark, sf_small, "file_landings")
+    # The second time a later session finds the tables and makes the runs that are new.
+    for until in (dt.datetime(2019, 6, 1), dt.datetime(2019, 9, 1)):
+        wh = Warehouse(spark, wh.database, wh.root)
+        assert_same_bag(jobs.run_scheduled_warehouse_refresh(spark, sf_small, wh, until), expected[expected.run_at <= until])
+        landed = landings.where(F.col("landed_at") < F.lit(until)).select(F.col("file_name").alias("source_file")).distinct()
+        full = incremental.fact_from_raw(replace(raw, green=raw.green.join(landed, "source_file", "left_semi"),
+                                                 yellow=raw.yellow.join(landed, "source_file", "left_semi")))
+        fact, mart = wh.table("fct_trips").select(*full.columns), trips.monthly_zone_revenue(full)
+        assert fact.exceptAll(full).isEmpty() and full.exceptAll(fact).isEmpty()
+        assert_same_bag(wh.table("fct_monthly_zone_revenue").select(*mart.columns), mart.toPandas())
 
 
 def test_refresh_finishes_a_run_that_broke_off(spark, sf_small, monkeypatch):
