@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def run_zone_vehicle_need(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.vehicle_need(models(spark, data_dir).fct_trips)
 
 
+def run_poolable_rides(spark: SparkSession, data_dir: str, max_gap: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Rides each route could save if riders setting off close together shared a vehicle."""
+    return fleet.poolable_rides(models(spark, data_dir).int_trips, max_gap)
+
+
 def run_zone_drift_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's share of pickups, and of vehicles that keep following the riders."""
     m = models(spark, data_dir)

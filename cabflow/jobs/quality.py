@@ -74,3 +74,9 @@ def run_gated_warehouse_build(spark: SparkSession, data_dir: str, strict: bool =
     """Build the warehouse, test each model once it stands, and skip what reads a model that failed."""
     configure(spark)
     return plan.gated_build(RawTrips.load(spark, data_dir), Warehouse.fresh(spark, DATABASE), strict=strict)
+
+
+def run_monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every numeric column of the taxi files, how each month differs from the one before."""
+    raw = models(spark, data_dir).raw
+    return quality.monthly_value_drift(raw.green, "green").union(quality.monthly_value_drift(raw.yellow, "yellow"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,30 @@ def vehicle_need(fact: DataFrame) -> DataFrame:
         .where("pickups > 0"))
 
 
+def poolable_rides(clean: DataFrame, max_gap: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Rides that each route could save if two riders setting off within ``max_gap`` shared a vehicle.
+
+    Along a run of pickups that each follow the last one within the gap, neighbours
+    pair up, so half of a run's rides can be saved. Runs are found day by day, from
+    trips counted by second, and joined where they go on past midnight; so a busy
+    route is spread over tasks.
+    """
+    route = ["pickup_location_id", "dropoff_location_id"]
+
+    def runs(trips: DataFrame, within: list[str]) -> DataFrame:
+        """Join what follows the end of the last entry within the gap: ``start``, ``end``, ``trips``."""
+        order = Window.partitionBy(*within).orderBy("start")
+        begins = F.lag("end").over(order).isNull() | (F.col("start") - F.lag("end").over(order) > F.lit(max_gap))
+        numbered = trips.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
+        return numbered.groupBy(*within, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("trips").alias("trips"))
+
+    moments = (clean.where("pickup_location_id is not null and dropoff_location_id is not null")
+               .groupBy(*route, F.col("pickup_datetime").alias("start")).agg(F.count("*").alias("trips"))
+               .withColumns({"end": F.col("start"), "day": F.to_date("start")}))
+    whole = runs(runs(moments, [*route, "day"]).drop("run"), route)
+    return whole.groupBy(*route).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("rides_saved"))
+
+
 def steady_state(origin: np.ndarray, target: np.ndarray, trips: np.ndarray, places: int,
                  following: float = FOLLOWING, precision: float = PRECISION) -> np.ndarray:
     """The shares of vehicles that no further move changes.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,3 +120,36 @@ def source_freshness(df: DataFrame, ts: str, now, warn_hours: float = 24,
                                .when(F.col("age_hours") > error_hours, "error")
                                .when(F.col("age_hours") > warn_hours, "warn")
                                .otherwise("pass")))
+
+
+def monthly_value_drift(raw: DataFrame, service: str) -> DataFrame:
+    """How far each numeric column of a month's files has moved from the month before.
+
+    ``value_shift`` is the greatest difference between the two months' shares of
+    values up to any number: 0 for equal distributions, 1 for separate ones. Rows are
+    first counted by value, so later steps see each value of a column once a month.
+    """
+    numeric = [name for name, dtype in raw.dtypes if dtype in ("bigint", "double")]
+    month = F.regexp_extract("source_file", r"_(\d{4}-\d{2})", 1)
+    values = raw.select(month.alias("file_month"), *(F.col(c).cast("double").alias(c) for c in numeric)).unpivot(
+        "file_month", numeric, "column_name", "value")
+    counts = values.groupBy("file_month", "column_name", "value").agg(F.count("*").alias("n"))
+    following = F.date_format(F.add_months(F.to_date("file_month", "yyyy-MM"), 1), "yyyy-MM")
+    pairs = (counts.select("file_month", "column_name", "value", F.col("n").alias("now"), F.lit(0).alias("before"))
+             .union(counts.select(following, "column_name", "value", F.lit(0), "n"))
+             .groupBy("file_month", "column_name", "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before")))
+    group = Window.partitionBy("file_month", "column_name")
+    filled = F.col("value").isNotNull()
+
+    def share(side: str) -> Column:
+        so_far = F.sum(F.when(filled, F.col(side))).over(group.orderBy("value"))
+        return F.try_divide(so_far, F.sum(F.when(filled, F.col(side))).over(group))
+
+    def null_share(side: str) -> Column:
+        return F.try_divide(F.sum(F.when(~filled, F.col(side)).otherwise(0)), F.sum(side))
+
+    shifts = pairs.withColumn("shift", F.when(filled, F.abs(share("now") - share("before"))))
+    return (shifts.groupBy("file_month", "column_name").agg(
+        null_share("now").alias("null_share"), null_share("before").alias("null_share_before"),
+        F.max("shift").alias("value_shift"), F.sum("now").alias("rows")).where("rows > 0")
+        .select(F.lit(service).alias("service"), "file_month", "column_name", "null_share", "null_share_before", "value_shift"))

@@ -19,6 +19,15 @@ def test_vehicle_need_matches_sql(spark, sf_mid):
     assert_same_bag(jobs.run_zone_vehicle_need(spark, sf_mid), duck(sf_mid, fleet_sql.ZONE_VEHICLE_NEED_SQL))
 
 
+def test_poolable_rides_match_sql(spark, sf_mid):
+    got = jobs.run_poolable_rides(spark, sf_mid)
+    assert_same_bag(got, duck(sf_mid, fleet_sql.POOLABLE_RIDES_SQL))
+    # made-up pickups of one route, some of them around midnight
+    times = [(1, 8, 0), (1, 8, 4), (1, 8, 8), (1, 8, 30), (1, 23, 58), (2, 0, 2), (2, 0, 7), (2, 0, 12)]
+    rows = [("Green", 1, dt.datetime(2019, 5, day, hour, minute), 2, None) for day, hour, minute in times]
+    assert [tuple(r) for r in fleet.poolable_rides(spark.createDataFrame(rows, TRIP)).collect()] == [(1, 2, 8, 3)]
+
+
 def test_vehicles_are_freed_by_earlier_dropoffs(spark):
     # made-up trips of one day around zone 7
     at = lambda hour, minute=0: dt.datetime(2019, 5, 1, hour, minute)

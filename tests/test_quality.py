@@ -3,6 +3,8 @@
 import datetime as dt
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,3 +137,22 @@ def test_given_trips_fail_the_relationship_tests(spark, sf_small):
     assert failed > 0 and got["fct_trips"] == ("failed", failed, expected["fct_trips"])
     assert got["dim_vendors"] == got["fct_monthly_zone_revenue"] == ("skipped", 0, None)
     assert all(got[m] == ("passed", 0, expected[m]) for m in set(got) - {"fct_trips", "dim_vendors", "fct_monthly_zone_revenue"})
+
+
+def test_value_drift_is_the_greatest_distance_of_shares(spark, sf_small):
+    got = {(r.service, r.file_month, r.column_name): r[3:] for r in jobs.run_monthly_value_drift(spark, sf_small).collect()}
+    raw = RawTrips.load(spark, sf_small)
+    expected = {}
+    for service, table in (("green", raw.green), ("yellow", raw.yellow)):
+        pdf = table.toPandas()
+        months = dict(list(pdf.groupby(pdf.source_file.str.extract(r"_(\d{4}-\d{2})")[0])))
+        for month, now in months.items():
+            before = months.get(str(pd.Period(month) - 1))
+            for column in [c for c, t in table.dtypes if t in ("bigint", "double")]:
+                a, b = (np.sort(x[column].dropna().to_numpy(float)) if x is not None else [] for x in (now, before))
+                at = np.concatenate([a, b])
+                shift = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max() if len(a) and len(b) else None
+                expected[service, month, column] = (now[column].isna().mean(), None if before is None else before[column].isna().mean(), shift)
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == tuple(None if v is None else pytest.approx(v, abs=1e-12) for v in values), key
