@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cabflow.jobs.warehouse import DATABASE, models
 from cabflow.operators import fleet
+from cabflow.operators.demand import ZONE, forecast_demand
 from cabflow.operators.durations import fit_durations
+from cabflow.operators.trips import TRIP_KEY
 from cabflow.sinks.catalog import Warehouse
 
 
@@ -41,3 +43,11 @@ def run_predict_trip_duration(spark: SparkSession, data_dir: str, learn_from: in
     model = fit_durations(known.where(year == learn_from), wh)
     return model.predict(known.where(year == predict)).select(
         "trip_id", F.col("trip_duration_minutes").alias("actual_minutes"), "predicted_minutes")
+
+
+def run_forecast_zone_demand(spark: SparkSession, data_dir: str, month: str = "2020-12") -> DataFrame:
+    """Forecast and actual pickups of every service and zone for each day of ``month``."""
+    # Clean trips hold one trip for each key, so counting needs no other column.
+    clean = models(spark, data_dir).int_trips_unioned.select(*TRIP_KEY).where("pickup_location_id is not null").distinct()
+    daily = clean.groupBy(*ZONE, F.to_date("pickup_datetime").alias("day")).agg(F.count("*").alias("pickups"))
+    return forecast_demand(Warehouse.fresh(spark, DATABASE).replace(daily, "daily_pickups"), dt.date.fromisoformat(f"{month}-01"))

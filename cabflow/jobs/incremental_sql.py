@@ -57,3 +57,24 @@ landed as (select known as landing_month, count(*) as rows_landed
 select cast(landing_month + interval 1 month as timestamp) as run_at, rows_landed, added, replaced, mart_rows, fact_trips
 from landed join changes using (landing_month)
 """
+
+_WITHDRAWN = "source_file like '%\\_2020-02%' escape '\\' and source_file not like '%\\_r2%' escape '\\'"
+_REMAINING_CTES = MODEL_CTES.replace(
+    "from yellow_trips where", f"from (select * from yellow_trips where not ({_WITHDRAWN})) where")
+_WITHDRAWN_CTES = MODEL_CTES.replace(
+    "from yellow_trips where", f"from (select * from yellow_trips where {_WITHDRAWN}) where")
+
+WITHDRAW_TRIP_FILES_SQL = f"""
+with earlier as ({MODEL_CTES} select *, cast(date_trunc('month', pickup_datetime) as date) as pickup_month from fact),
+remaining as ({_REMAINING_CTES} select *, cast(date_trunc('month', pickup_datetime) as date) as pickup_month from fact),
+withdrawn as ({_WITHDRAWN_CTES} select trip_id from fact where service_type = 'Yellow')
+select pickup_month,
+       count(*) filter (trip_id not in (select trip_id from remaining)) as removed,
+       count(*) filter (trip_id in (select trip_id from remaining)) as kept,
+       cast(coalesce((select sum(total_amount) from earlier e
+                      where e.service_type = 'Yellow' and e.pickup_month = m.pickup_month), 0) as decimal(38,3)) as total_before,
+       cast(coalesce((select sum(total_amount) from remaining r
+                      where r.service_type = 'Yellow' and r.pickup_month = m.pickup_month), 0) as decimal(38,3)) as total_after
+from earlier m where trip_id in (select trip_id from withdrawn)
+group by pickup_month
+"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabflow.plans.prices import extend_price_history
 from cabflow.session import configure, fresh_workspace
+from cabflow.sinks.catalog import Warehouse
 from cabflow.sinks.files import write_json
 from cabflow.sources import replies
 from cabflow.sources.tables import read_table
@@ -43,3 +45,9 @@ def run_avg_price_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_registry_pull_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull count of each repository reply, or 'Not available'."""
     return replies.registry_pull_count(_replies(spark, data_dir))
+
+
+def run_product_price_history(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Which price each product had from when to when; a given ``wh`` keeps the history from run to run."""
+    pages = _replies(spark, data_dir)
+    return extend_price_history(pages, wh or Warehouse.fresh(spark, "prices"))

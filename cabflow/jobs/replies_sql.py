@@ -36,3 +36,17 @@ select reply_id, fetched_at,
             else 'Not available' end as pull_count
 from api_replies where endpoint = 'repository'
 """
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+with seen as (
+  select product_id, fetched_at, price
+  from ({READ_JSON_PRODUCTS_SQL}) join (select reply_id, fetched_at from api_replies) using (reply_id)
+  where product_id is not null and price is not null
+  qualify row_number() over (partition by product_id, fetched_at order by reply_id desc, position desc) = 1),
+starts as (
+  select * from seen
+  qualify price is distinct from lag(price) over (partition by product_id order by fetched_at))
+select product_id, price, fetched_at as valid_from,
+       lead(fetched_at) over (partition by product_id order by fetched_at) as valid_to
+from starts
+"""

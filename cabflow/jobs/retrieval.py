@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.retrieval import embed, neighbours, prompts
+from cabflow.retrieval import embed, neighbours, passages, prompts
 from cabflow.session import configure
 from cabflow.sinks.catalog import Warehouse
 from cabflow.sources.tables import read_table
@@ -33,3 +33,10 @@ def run_build_prompts(spark: SparkSession, data_dir: str, k: int = 3,
     configure(spark)
     return prompts.build_prompts(read_table(spark, data_dir, "benchmark"),
                                  read_table(spark, data_dir, "documents"), system, k)
+
+
+def run_question_passages(spark: SparkSession, data_dir: str, k: int = 3, wh: Warehouse | None = None) -> DataFrame:
+    """Store all documents as passages, replacing those in ``wh``, and find the ``k`` best for each benchmark question."""
+    configure(spark)
+    stored = passages.store_passages(read_table(spark, data_dir, "documents"), wh or Warehouse.fresh(spark, DATABASE))
+    return passages.best_passages(read_table(spark, data_dir, "benchmark"), stored, k)

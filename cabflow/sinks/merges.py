@@ -73,3 +73,16 @@ def insert_new(batch: DataFrame, wh: Warehouse, name: str, key: str | list[str],
     keys = [key] if isinstance(key, str) else list(key)
     fresh = merge.new_rows(batch, known, [*keys, partition_col]).select(*current.columns)
     fresh.hint("rebalance", partition_col).write.insertInto(wh.qualified(name))
+
+
+def overwrite_partitions(rows: DataFrame, wh: Warehouse, name: str, partition_col: str, values: list) -> None:
+    """Make these date partitions of a stored table hold exactly ``rows``, also where none is left for one."""
+    columns = wh.table(name).columns
+    staged = wh.replace(rows.select(*columns), f"{name}__merge_staging")
+    staged.hint("rebalance", partition_col).write.insertInto(wh.qualified(name), overwrite=True)
+    filled = {value for value, in staged.select(partition_col).distinct().collect()}
+    nothing = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in staged.dtypes if c != partition_col)
+    for value in set(values) - filled:
+        literal = "NULL" if value is None else f"DATE'{value}'"
+        wh.spark.sql(f"INSERT OVERWRITE {wh.qualified(name)} PARTITION ({partition_col} = {literal}) "
+                     f"SELECT {nothing} WHERE false")

@@ -15,19 +15,19 @@ from cabflow.functions import json_field, round_money
 _PRODUCTS = "struct<products: array<map<string,string>>>"
 
 
-def product_records(replies: DataFrame) -> DataFrame:
-    """One row per element of each products reply's array: reply_id, position, record map."""
+def product_records(replies: DataFrame, *carried: str) -> DataFrame:
+    """One row per element of each products reply's array: reply_id, ``carried`` columns, position, record map."""
     parsed = (replies.where(F.col("endpoint") == "products")
-                     .select("reply_id", F.from_json("body", _PRODUCTS).getField("products").alias("p")))
-    return parsed.select("reply_id", F.posexplode("p").alias("position", "record"))
+                     .select("reply_id", *carried, F.from_json("body", _PRODUCTS).getField("products").alias("p")))
+    return parsed.select("reply_id", *carried, F.posexplode("p").alias("position", "record"))
 
 
-def read_json_products(replies: DataFrame) -> DataFrame:
-    """Flattened products: id, brand (NULL if absent or null) and numeric price."""
-    recs = product_records(replies)
+def read_json_products(replies: DataFrame, *carried: str) -> DataFrame:
+    """Flattened products: id, brand (NULL if absent or null) and numeric price; ``carried`` columns of the reply stay."""
+    recs = product_records(replies, *carried)
     price = F.col("record").getItem("price")
     return recs.select(
-        "reply_id", F.col("position").cast("int").alias("position"),
+        "reply_id", *carried, F.col("position").cast("int").alias("position"),
         F.col("record").getItem("id").try_cast("bigint").alias("product_id"),
         F.col("record").getItem("brand").alias("brand"),
         price.try_cast("double").alias("price"))

@@ -3,10 +3,12 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 
 from cabflow.jobs import fleet as jobs
 from cabflow.jobs import fleet_sql, warehouse
 from cabflow.operators import fleet
+from cabflow.operators.demand import forecast_demand
 from cabflow.operators.durations import fit_durations
 from cabflow.sinks.catalog import Warehouse
 from expected import assert_same_bag, duck
@@ -83,3 +85,36 @@ def test_durations_follow_routes_and_fall_back(spark):
     got = {r.trip_id: r.predicted_minutes for r in model.predict(new).collect()}
     assert got["slow"] > 1.7 * got["fast"] and got["fast"] < got["unseen"] < got["slow"]
     assert all(5 < minutes < 25 for minutes in got.values())
+
+
+def test_demand_forecast_beats_last_week(spark, sf_mid):
+    got = jobs.run_forecast_zone_demand(spark, sf_mid).toPandas()
+    zone = ["service_type", "pickup_location_id"]
+    clean = warehouse.run_clean_trips(spark, sf_mid).select(*zone, "pickup_datetime").toPandas().dropna()
+    clean["day"] = clean.pickup_datetime.dt.normalize()
+    before = clean[clean.day < "2020-12-01"]
+    known = before[zone].drop_duplicates()
+    assert len(got) == len(known) * 31 and not got.duplicated([*zone, "day"]).any()
+    got["day"] = pd.to_datetime(got.day)
+    pickups = clean.groupby([*zone, "day"]).size().rename("pickups").reset_index()
+    got = got.merge(pickups, "left", [*zone, "day"]).fillna({"pickups": 0})
+    assert (got.pickups == got.actual_pickups).all()
+    assert np.isfinite(got.forecast_pickups).all() and (got.forecast_pickups >= 0).all()
+    last = pickups[(pickups.day >= "2020-11-24") & (pickups.day < "2020-12-01")]
+    last = last.assign(weekday=last.day.dt.weekday).rename(columns={"pickups": "last"}).drop(columns="day")
+    got = got.assign(weekday=got.day.dt.weekday).merge(last, "left", [*zone, "weekday"]).fillna({"last": 0})
+    error = lambda forecast: np.sqrt(((forecast - got.pickups) ** 2).mean())
+    assert error(got.forecast_pickups) <= 0.85 * error(got["last"])
+
+
+def test_forecast_knows_only_the_past(spark):
+    # made-up counts: three pickups a day until the month, then whatever
+    def daily(later):
+        days = pd.date_range("2020-01-01", "2020-03-31").date
+        return spark.createDataFrame([("Green", 1, d, 3 if d < dt.date(2020, 3, 1) else later) for d in days],
+                                     "service_type string, pickup_location_id int, day date, pickups long")
+
+    forecasts = [forecast_demand(daily(n), dt.date(2020, 3, 1)).orderBy("day").toPandas() for n in (0, 500)]
+    assert forecasts[0].forecast_pickups.equals(forecasts[1].forecast_pickups) and len(forecasts[0]) == 31
+    assert np.allclose(forecasts[0].forecast_pickups, 3, rtol=0.1)
+    assert forecast_demand(daily(1).limit(0), dt.date(2020, 3, 1)).count() == 0

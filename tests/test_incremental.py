@@ -12,7 +12,7 @@ from cabflow.jobs import incremental as jobs
 from cabflow.jobs import incremental_sql
 from cabflow.jobs.warehouse_sql import MODEL_CTES
 from cabflow.operators import merge, staging, trips
-from cabflow.plans import incremental, refresh
+from cabflow.plans import incremental, refresh, withdrawals
 from cabflow.sinks.catalog import Warehouse
 from cabflow.sources.tables import RawTrips, read_table
 from expected import assert_same_bag, duck
@@ -21,6 +21,7 @@ CASES = [
     (jobs.run_fact_trips_incremental, incremental_sql.FACT_TRIPS_INCREMENTAL_SQL),
     (jobs.run_merge_upsert_trips, incremental_sql.MERGE_UPSERT_TRIPS_SQL),
     (jobs.run_append_new_columns, incremental_sql.APPEND_NEW_COLUMNS_SQL),
+    (jobs.run_withdraw_trip_files, incremental_sql.WITHDRAW_TRIP_FILES_SQL),
 ]
 
 
@@ -134,3 +135,37 @@ def test_repair_restores_the_full_fact(spark, sf_small):
     fixed = wh.table("fct_trips").select(*full.columns)
     assert fixed.exceptAll(full).isEmpty() and full.exceptAll(fixed).isEmpty()
     assert incremental.repair_fact(full, wh).isEmpty()
+
+
+def _assert_full_build(wh, raw):
+    """Fact and mart in ``wh`` equal those built from ``raw`` alone."""
+    full = incremental.fact_from_raw(raw)
+    fact, mart = wh.table(refresh.FACT).select(*full.columns), trips.monthly_zone_revenue(full)
+    assert fact.exceptAll(full).isEmpty() and full.exceptAll(fact).isEmpty()
+    assert_same_bag(wh.table(refresh.MART).select(*mart.columns), mart.toPandas())
+
+
+def test_withdrawal_leaves_what_the_other_files_give(spark, sf_small, monkeypatch):
+    raw = RawTrips.load(spark, sf_small)
+    # Made up for the test: a month that only the withdrawn file has, and trips that a second file holds too.
+    file = F.col("source_file")
+    alone = (raw.yellow.where(file.contains("_2020-02") & ~file.contains("_r2")).limit(3)
+             .withColumn("tpep_pickup_datetime", F.expr("timestamp_ntz'2031-05-07 08:00:00'")))
+    twice = raw.yellow.where(file.contains("_2020-02") & (F.dayofmonth("tpep_pickup_datetime") < 9)).withColumns(
+        {"source_file": F.lit("yellow_tripdata_2020-03_p000.parquet"), "total_amount": F.col("total_amount") + 1})
+    raw = replace(raw, yellow=Warehouse.fresh(spark, "given").replace(raw.yellow.union(alone).union(twice), "yellow"))
+    wh = Warehouse.fresh(spark, "withdrawal_test")
+    withdrawals.store_fact_and_mart(raw, wh)
+    with monkeypatch.context() as broken:
+        broken.setattr(trips, "monthly_zone_revenue", lambda fact: 1 / 0)  # made to fail after the fact is written
+        with pytest.raises(ZeroDivisionError):
+            withdrawals.withdraw_files(raw, "yellow", "2020-02", wh)
+    wh = Warehouse(spark, wh.database, wh.root)
+    report = withdrawals.withdraw_files(raw, "yellow", "2020-02", wh).toPandas().set_index("pickup_month")
+    assert report.loc[dt.date(2031, 5, 1), ["removed", "kept", "total_after"]].tolist()[1:] == [0, 0]
+    assert report.loc[dt.date(2020, 2, 1), "kept"] > 0 and report.removed.sum() > 0
+    rest = replace(raw, yellow=raw.yellow.where(~file.contains("_2020-02") | file.contains("_r2")))
+    _assert_full_build(wh, rest)
+    files = {name: wh.table(name).inputFiles() for name in (refresh.FACT, refresh.MART)}
+    assert_same_bag(withdrawals.withdraw_files(raw, "yellow", "2020-02", wh), report.reset_index())
+    assert files == {name: wh.table(name).inputFiles() for name in files}

@@ -1,5 +1,6 @@
 """JSON reply jobs against a plain-Python reading of the same replies and against DuckDB."""
 
+import datetime as dt
 import json
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -8,6 +9,9 @@ import pytest
 
 from cabflow.jobs import replies as jobs
 from cabflow.jobs import replies_sql
+from cabflow.plans.prices import extend_price_history
+from cabflow.sinks.catalog import Warehouse
+from cabflow.sources.tables import read_table
 from expected import assert_same_bag, duck
 
 
@@ -93,6 +97,7 @@ SQL_CASES = [
     (jobs.run_project_product_fields, replies_sql.PROJECT_PRODUCT_FIELDS_SQL),
     (jobs.run_avg_price_by_brand, replies_sql.AVG_PRICE_BY_BRAND_SQL),
     (jobs.run_registry_pull_count, replies_sql.REGISTRY_PULL_COUNT_SQL),
+    (jobs.run_product_price_history, replies_sql.PRODUCT_PRICE_HISTORY_SQL),
 ]
 
 
@@ -104,3 +109,24 @@ def test_reply_job_matches_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_reply_job_matches_sql_on_odd_rows(spark, sf_odd, job, sql):
     assert_same_bag(job(spark, sf_odd), duck(sf_odd, sql))
+
+
+def test_price_history_takes_replies_in_any_order(spark, sf_small):
+    replies, wh = read_table(spark, sf_small, "api_replies"), Warehouse.fresh(spark, "prices_test")
+    for part in (2, 0, 1, 0):  # every third reply at a time, in mixed order, and some of them again
+        wh = Warehouse(spark, wh.database, wh.root)
+        got = extend_price_history(replies.where(f"reply_id % 3 = {part}"), wh)
+    assert_same_bag(got, duck(sf_small, replies_sql.PRODUCT_PRICE_HISTORY_SQL))
+
+
+def test_late_page_splits_a_period(spark):
+    # made-up pages of one product, by hour
+    def page(number, hour, price):
+        return (number, "products", dt.datetime(2024, 5, 1, hour), json.dumps({"products": [{"id": 7, "price": price}, {"id": 8}]}))
+
+    wh, schema = Warehouse.fresh(spark, "prices_test"), "reply_id long, endpoint string, fetched_at timestamp_ntz, body string"
+    history = lambda *pages: [(r.price, r.valid_from.hour, r.valid_to and r.valid_to.hour) for r in
+                              extend_price_history(spark.createDataFrame(list(pages), schema), wh).orderBy("valid_from").collect()]
+    assert history(page(1, 1, 13), page(2, 5, 13.0), page(3, 9, 15)) == [(13, 1, 9), (15, 9, None)]
+    assert history(page(4, 3, 15)) == [(13, 1, 3), (15, 3, 5), (13, 5, 9), (15, 9, None)]
+    assert history(page(5, 5, 15)) == [(13, 1, 3), (15, 3, None)]

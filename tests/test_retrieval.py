@@ -5,7 +5,8 @@ import pandas as pd
 
 from cabflow.jobs import retrieval as jobs
 from cabflow.jobs import retrieval_sql
-from cabflow.retrieval import embed, neighbours, prompts
+from cabflow.retrieval import embed, neighbours, passages, prompts
+from cabflow.sinks.catalog import Warehouse
 from expected import assert_same_bag, duck
 
 
@@ -82,3 +83,51 @@ def test_embeddings_are_deterministic_and_cover_every_document(spark, sf_small):
     assert set(first) == set(docs.doc_id)
     for doc_id, vec in zip(docs.doc_id, again):
         assert np.allclose(first[doc_id], vec, atol=1e-6)
+
+
+def test_passages_cover_the_text():
+    texts = ["", "a", "word " * 999, "x" * 5000, "\n" * 1001, "é " * 500 + "y" * 1500 + " end", "a" * 1000, "b" * 999 + " c"]
+    for text in texts:
+        covered = 0
+        for start, passage in passages.cut_text(text):
+            assert text[start:start + len(passage)] == passage and 0 < len(passage) <= 1000 and start <= covered
+            assert start + len(passage) > covered
+            covered = start + len(passage)
+        assert covered == len(text)
+
+
+def test_questions_find_their_passages(spark, sf_small):
+    docs, questions = (pd.read_parquet(f"{sf_small}/{name}.parquet") for name in ("documents", "benchmark"))
+    texts, wh = dict(zip(docs.doc_id, docs.text)), Warehouse.fresh(spark, "passages_test")
+    stored = passages.store_passages(spark.read.parquet(f"{sf_small}/documents.parquet"), wh)
+    places = {(q.item_id, doc): text.find(q.text) for q in questions.itertuples() for doc, text in texts.items()
+              if isinstance(text, str) and q.text in text}
+    # The same questions with every fifth word left out, in capitals.
+    less = questions.assign(text=[" ".join(w for i, w in enumerate(t.split()) if i % 5 != 4).upper() for t in questions.text])
+    for asked in (questions, less):
+        got = passages.best_passages(spark.createDataFrame(asked), stored, at_once=7).toPandas()
+        assert (got.groupby("item_id")["rank"].apply(sorted).apply(lambda r: r == [1, 2, 3])).all()
+        assert not got.duplicated(["item_id", "passage"]).any() and got.item_id.nunique() == len(questions)
+        ordered = got.sort_values(["item_id", "rank"])
+        assert (ordered.groupby("item_id").score.diff().fillna(0) <= 0).all()
+        length = dict(zip(questions.item_id, questions.text.str.len()))
+        found = {r.item_id for r in got.itertuples() if (r.item_id, r.doc_id) in places
+                 and r.passage_start < places[r.item_id, r.doc_id] + length[r.item_id]
+                 and r.passage_start + len(r.passage) > places[r.item_id, r.doc_id]}
+        assert len(found) >= 0.9 * len({item for item, _ in places})
+
+
+def test_passage_search_equals_brute_force(spark):
+    # made-up texts with copies, nulls and questions without words
+    docs = [(1, "red apple pie"), (2, "Red apple pie!"), (3, "red apple pie"), (4, None), (5, ""), (6, "green tea"), (None, "apple")]
+    asked = [(1, "RED APPLE"), (2, None), (3, "tea, green"), (4, "unknown"), (None, "tea")]
+    wh = Warehouse.fresh(spark, "passages_test")
+    stored = passages.store_passages(spark.createDataFrame(docs, "doc_id long, text string"), wh)
+    assert stored.count() == 4
+    got = passages.best_passages(spark.createDataFrame(asked, "item_id long, text string").repartition(3), stored, k=4)
+    ranks = {}
+    for row in got.orderBy("item_id", "rank").collect():
+        ranks.setdefault(row.item_id, []).append((row.doc_id, row.score > 0))
+    first = [(1, False), (2, False), (6, False)]
+    assert ranks == {1: [(1, True), (2, True), (6, False)], 2: first, 3: [(6, True), (1, False), (2, False)], 4: first}
+    assert passages.best_passages(spark.createDataFrame(asked, "item_id long, text string"), stored.limit(0)).count() == 0
