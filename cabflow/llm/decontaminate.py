@@ -12,16 +12,19 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.stored import drop_found
 from cabflow.llm.words import _power_tables, hash_words, in_pieces, window_hashes
 from cabflow.llm.workers import prepare_workers
+from cabflow.session import fresh_workspace
 
 MIN_MATCH = 5
 THRESHOLD = 0.5
 BLOCK_CHARS = 1 << 24
 _FILTER_BITS = 22
+_LEAK = "struct<item_id:bigint,words:int,covered:int,tiles:int>"
 
 
 def tile(item: np.ndarray, text: np.ndarray, text_free: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
@@ -111,7 +114,7 @@ def _matcher(items: pd.DataFrame, min_match: int, threshold: float):
                 found.append({"item_id": ids[k], "words": len(item), "covered": covered, "tiles": len(tiles)})
         return found
 
-    @F.pandas_udf("array<struct<item_id long, words int, covered int, tiles int>>")
+    @F.pandas_udf(f"array<{_LEAK}>")
     def find(texts: pd.Series) -> pd.Series:
         texts, result = texts.tolist(), []
         for piece in in_pieces(texts):
@@ -129,37 +132,42 @@ def _matcher(items: pd.DataFrame, min_match: int, threshold: float):
     return find
 
 
-def leaks_in(text: Column, benchmark: DataFrame, min_match: int = MIN_MATCH, threshold: float = THRESHOLD) -> Column:
-    """The benchmark items whose words a text covers to at least ``threshold``.
+def _matches(docs: DataFrame, key: str, benchmark: DataFrame, min_match: int, threshold: float) -> DataFrame:
+    """A stored row for each document and item in it: the document's ``key`` and the ``leak``.
 
-    An array of ``item_id``, ``words`` (of the item), ``covered`` and ``tiles``
-    (the matches), by block of items. Case and punctuation do not count. An item of
-    fewer than ``min_match`` words must be met as a whole; items without words match
-    nothing, and null texts hold none.
-
-    There is one matcher for each block of items. They are all sent to the tasks, so
-    the benchmark must fit into a worker's memory about twenty times over.
+    The documents are scanned once for each block of items, one block after the other, so
+    that no more than one is held by the tasks at a time, however large the benchmark is.
     """
     prepare_workers(benchmark.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
     own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [F.array().cast("array<struct<item_id:bigint,words:int,covered:int,tiles:int>>")]
+    path = fresh_workspace(benchmark.sparkSession, "leaks")
     for block in range(blocks):
         part = items.where(own == block).toPandas()
         shortest = np.minimum(np.diff(hash_words(part["text"])[1]), min_match)
-        found += [_matcher(part[shortest == n], int(n), threshold)(text) for n in np.unique(shortest[shortest > 0])]
-    return F.concat(*found)
+        found = [F.array().cast(f"array<{_LEAK}>")]
+        found += [_matcher(part[shortest == n], int(n), threshold)("text") for n in np.unique(shortest[shortest > 0])]
+        docs.select(key, F.explode(F.concat(*found)).alias("leak")).write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(f"`{key}` {docs.schema[key].dataType.simpleString()}, leak {_LEAK}").parquet(path)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
                threshold: float = THRESHOLD) -> DataFrame:
-    """One row for each document and benchmark item in it: see ``leaks_in``; ``coverage`` is the item's share."""
-    found = docs.select("doc_id", F.explode(leaks_in(F.col("text"), benchmark, min_match, threshold)).alias("leak"))
+    """One row for each document and each benchmark item whose words it covers to at least ``threshold``.
+
+    Besides ``doc_id`` and ``item_id``: ``words`` of the item, those ``covered``, the number
+    of matches (``tiles``) and the item's share (``coverage``). Case and punctuation do not
+    count. An item of fewer than ``min_match`` words must be met as a whole; items without
+    words match nothing, and null texts hold none.
+    """
+    found = _matches(docs.select("doc_id", "text"), "doc_id", benchmark, min_match, threshold)
     return found.select("doc_id", "leak.*", (F.col("leak.covered") / F.col("leak.words")).alias("coverage"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
                threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that hold no benchmark item, all columns unchanged."""
-    return docs.where(F.size(leaks_in(F.col("text"), benchmark, min_match, threshold)) == 0)
+    """The documents that hold no benchmark item (see ``find_leaks``), all columns unchanged."""
+    key = "__text_digest"
+    keyed = docs.withColumn(key, F.md5("text"))
+    return drop_found(keyed, _matches(keyed.select(key, "text"), key, benchmark, min_match, threshold), key).select(*docs.columns)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from cabflow.llm.workers import prepare_workers
 TREES = 2
 SAMPLE_ROWS = 8192
 SAMPLE_PER_LEAF = 128
-SEARCH_FACTOR, SEARCH_POWER = 6.0, 0.85
+RECALL, MEASURED_QUERIES = 0.95, 128
 SLICE_ROWS, SLICE_QUERIES = 8192, 1 << 17
 COMPARED_PAIRS = 1 << 20
 
@@ -47,8 +48,39 @@ def _nearest(queries: np.ndarray, asked: np.ndarray, ids: np.ndarray, matrix: np
     return pd.DataFrame({"query_id": queries[row[best]], "vec_id": ids[column[best]], "score": score[best]})
 
 
+def _rows_to_visit(rows: DataFrame, asked: pd.DataFrame, forest: Forest, shared: Broadcast, sizes: np.ndarray, k: int,
+                   recall: float) -> int:
+    """How many rows the queries must visit for this recall, measured on the few ``asked`` against all rows.
+
+    Their true neighbours are found by comparing them with every row. How much a query
+    visits before it comes to the leaf of each one then tells the recall of any number of visits.
+    """
+    ids, matrix = asked["vec_id"].to_numpy(), np.stack(asked["v"]).astype(np.float64)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "leaves": []})
+        for batch in batches:
+            if len(batch):
+                held = np.stack(batch["v"])
+                found = _nearest(ids, matrix, batch["vec_id"].to_numpy(), held.astype(np.float64), k)
+                leaves = pd.Series(list(shared.value.leaves(held.astype(np.float32)).astype(np.int32)), batch["vec_id"])
+                found["leaves"] = found["vec_id"].map(leaves[~leaves.index.duplicated()])
+                best = pd.concat([best, found] if len(best) else [found]).sort_values(["score", "vec_id"]).groupby("query_id").head(k)
+        yield best
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    near = (rows.select("vec_id", "v").mapInPandas(compare, "query_id long, vec_id long, score double, leaves array<int>")
+            .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "leaves").toPandas())
+    needed = []
+    for query, leaves in near.groupby("query_id")["leaves"]:
+        order = forest.search(matrix[ids == query][0].astype(np.float32), sizes, int(sizes.sum()) + 1)
+        before = dict(zip(order, np.cumsum([0, *(sizes[leaf] for leaf in order)])))
+        needed += [min(before[tree, int(leaf)] for tree, leaf in enumerate(own)) + 1 for own in leaves]
+    return int(np.quantile(needed, recall, method="higher")) if needed else 1
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees: int = TREES,
-                       sample_rows: int = SAMPLE_ROWS, search_factor: float = SEARCH_FACTOR) -> DataFrame:
+                       sample_rows: int = SAMPLE_ROWS, recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest other vectors of every row that ``queries`` selects.
 
     Rows ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``: the Euclidean
@@ -60,10 +92,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
 
     The trees are fitted on a sample of about ``sample_rows`` rows, and every row is put
     into a leaf of each. A query visits leaves, best first over all trees, until
-    they hold ``search_factor * rows ** 0.85`` rows (a row counts once for each
-    tree). Vectors without any structure need that many for a recall above 0.9;
-    clustered ones do with a smaller factor. Each tree sends every vector over
-    the network once, so few trees with many visits cost less than many trees.
+    they hold enough rows for this ``recall``. How many that takes depends on the
+    vectors, so it is measured in every run: 128 of the queries are compared with all
+    rows. Each tree sends every vector over the network once, so few trees with many
+    visits cost less than many trees.
     A leaf's rows meet its queries in slices of bounded size.
     """
     spark = vectors.sparkSession
@@ -94,8 +126,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
     for row in leaf.groupBy("tree", "leaf").count().collect():  # as many rows as the forest has leaves
         sizes[row["tree"], row["leaf"]] = row["count"]
     slices = np.maximum(-(-sizes // SLICE_ROWS), 1)
-    wanted = max(int(search_factor * usual["count"] ** SEARCH_POWER), k + 1)
     asking = rows.where("asks").select("vec_id", "v")
+    measured = asking.orderBy(F.xxhash64("vec_id")).limit(MEASURED_QUERIES).toPandas().drop_duplicates("vec_id")
+    # Enough rows for k others besides the query itself, each counted once for each tree.
+    wanted = trees * (k + 1)
+    if len(measured):
+        wanted = max(wanted, _rows_to_visit(rows, measured, forest, shared, sizes, k, recall))
     query_slices = -(-asking.count() // SLICE_QUERIES) or 1
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -132,6 +132,29 @@ def test_nearest_neighbours(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_widens_until_the_recall_is_met(spark):
+    # Without any structure, the nearest vectors lie all over the trees.
+    data = np.random.default_rng(8).normal(size=(20000, 48)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>").repartition(4)
+    got = nearest.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0).toPandas()
+    hits = 0
+    for query, found in got.groupby("query_id").vec_id:
+        distance = ((data - data[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits += len(set(np.argsort(distance)[:10]) & set(found))
+    assert len(got) == 2000 and hits >= 0.9 * len(got)
+
+
+def test_benchmarks_are_searched_block_by_block(spark, monkeypatch):
+    texts = [(i, words(60 + i, 30)) for i in range(12)]
+    items = spark.createDataFrame(texts, "item_id long, text string")
+    held = spark.createDataFrame([(i, f"{words(90, 20)} {text}") for i, text in texts] + [(50, words(91, 40)), (51, None), (51, None)],
+                                 "doc_id long, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 400)
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(held, items).collect()) == [(i, i) for i in range(12)]
+    assert sorted(r.doc_id for r in decontaminate.drop_leaks(held, items).collect()) == [50, 51, 51]
+
+
 def test_leaks_are_found_though_reordered(spark, docs, empty):
     parts = [words(20, 9), words(21, 9), words(22, 9)]
     items = spark.createDataFrame([(1, ". ".join(parts)), (2, None), (3, "too short"), (4, words(23, 30))], "item_id long, text string")
