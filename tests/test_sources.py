@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cabflow.operators import landing
 from cabflow.sources.replies import keep_fields, product_records
 from cabflow.sources.tables import union_by_name, with_source_file
 
@@ -40,3 +41,9 @@ def test_source_file_name_without_gz(spark, tmp_path):
     path.write_text("a\n1\n")
     df = with_source_file(spark.read.option("header", True).csv(str(path)))
     assert df.select(F.col("filename")).first()[0] == "yellow_tripdata_2019-01.csv"
+
+
+def test_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([("green_tripdata_2019-01_p000.csv", 2, "1,2")], "file_name string, line_no long, line string")
+    for rows in (landing.strict_rejects(lines, "green"), landing.typed_by_position(lines, "green")):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
