@@ -67,6 +67,15 @@ def test_replay_matches_stepwise_duckdb(spark, sf_small):
     assert_same_bag(got, expected_fact[got.columns])
 
 
+def test_late_trips_are_counted_in_one_pass(spark):
+    # Made-up trips: b comes again in the second batch, c and d come too late for their batch's mark.
+    keys = spark.createDataFrame([("a", "2019-01", 9), ("b", "2019-01", 1), ("b", "2019-02", 1), ("c", "2019-02", 9),
+                                  ("d", "2019-03", 2), ("e", "2019-03", 20)], "trip_id string, _batch string, day int")
+    keys = keys.select("trip_id", "_batch", F.make_timestamp_ntz(F.lit(2019), F.lit(1), "day", *[F.lit(0)] * 3).alias("pickup_datetime"))
+    mark = dt.datetime(2019, 1, 9)
+    assert incremental.late_trips(keys, {"2019-01": None, "2019-02": mark, "2019-03": mark}) == {"2019-01": 0, "2019-02": 1, "2019-03": 1}
+
+
 def test_high_water_mark_is_strict(spark):
     # made-up pickups around a stored mark of 10:00
     df = spark.createDataFrame([(dt.datetime(2019, 1, 1, 9, 59),), (dt.datetime(2019, 1, 1, 10, 0),),
