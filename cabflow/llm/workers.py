@@ -1,17 +1,5 @@
 """What Python workers on the executors need."""
 
-from __future__ import annotations
+from cabflow.session import prepare_workers
 
-from pyspark.sql import SparkSession
-
-from cabflow.session import ship_package
-
-BATCH_ROWS = 1000
-BATCH_BYTES = 8 << 20
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship this package, and hand texts over in small batches so that workers stay small."""
-    ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+__all__ = ["prepare_workers"]

@@ -15,10 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from cabflow.session import ship_package
 from pyspark.sql import types as T
 
+from cabflow.session import prepare_workers
 from cabflow.sinks.catalog import Warehouse
 
 Embedder = Callable[[pd.Series], pd.Series]
@@ -56,6 +55,6 @@ def embed_column(model: Embedder) -> Callable:
 def embed_documents(docs: DataFrame, model: Embedder, wh: Warehouse,
                     name: str = "document_vectors") -> DataFrame:
     """Embed every document and replace the stored index in one write."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vectors = docs.select(F.col("doc_id"), embed_column(model)(F.col("text")).alias("embedding"))
     return wh.replace(vectors, name)

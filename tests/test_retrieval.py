@@ -131,3 +131,13 @@ def test_passage_search_equals_brute_force(spark):
     first = [(1, False), (2, False), (6, False)]
     assert ranks == {1: [(1, True), (2, True), (6, False)], 2: first, 3: [(6, True), (1, False), (2, False)], 4: first}
     assert passages.best_passages(spark.createDataFrame(asked, "item_id long, text string"), stored.limit(0)).count() == 0
+
+
+def test_model_gets_texts_in_small_batches(spark):
+    docs = spark.range(3000).coalesce(1).selectExpr("id as doc_id", "'made-up text' as text")
+
+    def batch_size(texts):
+        return pd.Series([[float(len(texts))]] * len(texts))
+
+    stored = embed.embed_documents(docs, batch_size, Warehouse.fresh(spark, "small_batches"))
+    assert stored.count() == 3000 and stored.selectExpr("max(embedding[0])").first()[0] <= 1000
