@@ -70,10 +70,10 @@ def merge_batch(batch: DataFrame, targets: TripStreamTargets) -> None:
         "pickup_date", F.to_date("pickup_datetime"))
     staged = wh.replace(survivors, f"{CLEAN_TABLE}__batch")
     if wh.exists(CLEAN_TABLE):
-        staged.select(*wh.table(CLEAN_TABLE).columns).write.insertInto(
+        staged.select(*wh.table(CLEAN_TABLE).columns).hint("rebalance", "pickup_date").write.insertInto(
             wh.qualified(CLEAN_TABLE), overwrite=True)
     else:
-        wh.replace(staged, CLEAN_TABLE, partition_by=["pickup_date"])
+        wh.replace(staged.hint("rebalance", "pickup_date"), CLEAN_TABLE, partition_by=["pickup_date"])
     months = touched_partitions(batch.select(F.trunc(day, "month").alias("_month")), "_month")
     clean = wh.table(CLEAN_TABLE).withColumn("_month", F.trunc("pickup_date", "month")).where(months).drop("pickup_date", "_month")
     mart = trips.monthly_zone_revenue(trips.fact_trips(clean, trips.dim_zones(targets.zones)))
