@@ -4,10 +4,12 @@ import datetime as dt
 
 from cabflow.jobs import layouts as jobs
 from cabflow.jobs import layouts_sql
+from cabflow.operators import staging
 from cabflow.operators.reports import vendors_between
 from cabflow.sinks import layouts
 from cabflow.sinks.catalog import Warehouse
-from cabflow.sources.tables import read_table
+from cabflow.sources.tables import RawTrips, read_table
+from cabflow.streaming import trips as stream
 from expected import assert_same_bag, duck
 
 
@@ -46,3 +48,16 @@ def test_clustered_vendor_query_equals_raw(spark, sf_mid):
     assert sorted(on_table.collect(), key=str) == sorted(on_raw.collect(), key=str)
     plan = on_table._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "dropoff_date" in plan
+
+
+def test_stream_stores_one_file_a_date(spark, sf_small):
+    raw = RawTrips.load(spark, sf_small)
+    wh = Warehouse.fresh(spark, "stream_files")
+    batch = staging.union_trips(staging.stage_green(raw.green), staging.stage_yellow(raw.yellow))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many tasks as with large tables
+    try:
+        stream.merge_batch(batch, stream.TripStreamTargets(wh, raw.zones, raw.payments, ""))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    clean = wh.table(stream.CLEAN_TABLE)
+    assert len(clean.inputFiles()) == clean.select("pickup_date").distinct().count()
