@@ -13,6 +13,7 @@ from cabflow.jobs import incremental_sql
 from cabflow.jobs.warehouse_sql import MODEL_CTES
 from cabflow.operators import merge, staging, trips
 from cabflow.plans import incremental, refresh, withdrawals
+from cabflow.sinks import merges
 from cabflow.sinks.catalog import Warehouse
 from cabflow.sources.tables import RawTrips, read_table
 from expected import assert_same_bag, duck
@@ -178,3 +179,36 @@ def test_withdrawal_leaves_what_the_other_files_give(spark, sf_small, monkeypatc
     files = {name: wh.table(name).inputFiles() for name in (refresh.FACT, refresh.MART)}
     assert_same_bag(withdrawals.withdraw_files(raw, "yellow", "2020-02", wh), report.reset_index())
     assert files == {name: wh.table(name).inputFiles() for name in files}
+
+
+def _stored_files(table):
+    return {row[0] for row in table.selectExpr("_metadata.file_name").distinct().collect()}
+
+
+def test_upsert_rewrites_only_partitions_with_a_replaced_row(spark):
+    wh = Warehouse.fresh(spark, "upsert_files")
+    schema = "k string, n int, day string"
+    wh.replace(spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), (None, 1, None)], schema), "keyed", partition_by=["day"])
+    kept = _stored_files(wh.table("keyed").where("day = 'x' or day is null"))
+    batch = spark.createDataFrame([("c", 2, "x"), ("b", 2, "y"), ("d", 2, "z"), (None, 2, None)], schema)
+    assert kept <= _stored_files(merges.upsert_partitions(batch.where("k is not null"), wh, "keyed", "k", "day"))
+    merges.upsert_partitions(batch.where("k is not null"), wh, "keyed", "k", "day")  # repeated, it changes nothing
+    table = merges.upsert_partitions(batch.where("k is null"), wh, "keyed", "k", "day")
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(
+        [("a", 1, "x"), ("c", 2, "x"), ("b", 2, "y"), ("d", 2, "z"), (None, 1, None), (None, 2, None)], key=str)
+
+
+def test_upsert_does_not_broadcast_many_keys(spark, monkeypatch):
+    plans = []
+
+    class Recorded(Warehouse):
+        def replace(self, df, name, partition_by=None):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().replace(df, name, partition_by)
+
+    monkeypatch.setattr(merges, "BROADCAST_ROW_LIMIT", 0, raising=False)
+    wh = Recorded.fresh(spark, "upsert_keys")
+    rows = spark.range(10).selectExpr("cast(id as string) k", "id n", "'x' day")
+    wh.replace(rows, "keyed", partition_by=["day"])
+    merges.upsert_partitions(rows.selectExpr("k", "n + 1 as n", "day"), wh, "keyed", "k", "day")
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
