@@ -212,3 +212,20 @@ def test_upsert_does_not_broadcast_many_keys(spark, monkeypatch):
     wh.replace(rows, "keyed", partition_by=["day"])
     merges.upsert_partitions(rows.selectExpr("k", "n + 1 as n", "day"), wh, "keyed", "k", "day")
     assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
+def test_insert_compares_whole_keys_only_where_hashes_meet(spark, monkeypatch):
+    compared = []
+
+    def new_rows(batch, target, key):
+        compared.extend(target.select("k").collect())
+        return merge.new_rows(batch, target, key)
+
+    wh = Warehouse.fresh(spark, "insert_keys")
+    schema = "k string, n int, day string"
+    wh.replace(spark.createDataFrame([("a", 1, "x"), ("b", None, "x"), ("c", 1, "x")], schema), "keyed", partition_by=["day"])
+    batch = wh.replace(spark.createDataFrame([("b", None, "x"), ("d", 1, "x"), ("d", 1, "x")], schema), "batch")
+    monkeypatch.setattr(merges, "merge", type("Merge", (), {"new_rows": staticmethod(new_rows)}))
+    merges.insert_new(batch, wh, "keyed", ["k", "n"], "day")
+    assert [row.k for row in compared] == ["b"]
+    assert sorted(row.k for row in wh.table("keyed").collect()) == ["a", "b", "c", "d", "d"]
