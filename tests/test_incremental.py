@@ -16,6 +16,7 @@ from cabflow.plans import incremental, refresh, withdrawals
 from cabflow.sinks import merges
 from cabflow.sinks.catalog import Warehouse
 from cabflow.sources.tables import RawTrips, read_table
+from cabflow.streaming import trips as stream
 from expected import assert_same_bag, duck
 
 CASES = [
@@ -77,6 +78,16 @@ def test_late_trips_are_counted_in_one_pass(spark):
     assert incremental.late_trips(keys, {"2019-01": None, "2019-02": mark, "2019-03": mark}) == {"2019-01": 0, "2019-02": 1, "2019-03": 1}
 
 
+def _few_trips(spark):
+    """Made-up trips: one in February's file was picked up before the last one in January's."""
+    days = {"2019-01": [(1, 5), (2, 3)], "2019-02": [(2, 2), (2, 9)]}
+    rows = [{"VendorID": 1, "tpep_pickup_datetime": dt.datetime(2019, *day), "source_file": f"yellow_tripdata_{month}.parquet"}
+            for month, picked in days.items() for day in picked]
+    return RawTrips(yellow=spark.createDataFrame(rows, stream.YELLOW_RAW_SCHEMA), green=spark.createDataFrame([], stream.GREEN_RAW_SCHEMA),
+                    fhv=None, zones=spark.createDataFrame([], "locationid int, borough string, zone string, service_zone string"),
+                    payments=spark.createDataFrame([], "payment_type int, description string"))
+
+
 def test_high_water_mark_is_strict(spark):
     # made-up pickups around a stored mark of 10:00
     df = spark.createDataFrame([(dt.datetime(2019, 1, 1, 9, 59),), (dt.datetime(2019, 1, 1, 10, 0),),
@@ -147,6 +158,13 @@ def test_repair_restores_the_full_fact(spark, sf_small):
     assert incremental.repair_fact(full, wh).isEmpty()
 
 
+def test_repair_stores_its_changes_once(spark):
+    full, wh = incremental.fact_from_raw(_few_trips(spark)), Warehouse.fresh(spark, "repair_test")
+    incremental.store_fact(full.where("month(pickup_datetime) = 1"), wh, "fct_trips", incremental.MONTH_PARTITION)
+    assert [(r.added, r.trips_after) for r in incremental.repair_fact(full, wh).collect()] == [(3, 3)]
+    assert wh.exists("repairs") and not wh.exists("fct_trips__batch")
+
+
 def _assert_full_build(wh, raw):
     """Fact and mart in ``wh`` equal those built from ``raw`` alone."""
     full = incremental.fact_from_raw(raw)
