@@ -88,6 +88,16 @@ def _few_trips(spark):
                     payments=spark.createDataFrame([], "payment_type int, description string"))
 
 
+def test_replay_stores_no_row_that_comes_too_late(spark):
+    raw, wh, months = _few_trips(spark), Warehouse.fresh(spark, "replay_test"), ["2019-01", "2019-02"]
+    _, steps = incremental.replay(raw, months, wh)
+    assert [(s.mark, s.loaded, s.skipped) for s in steps] == [(None, 2, 0), (dt.datetime(2019, 2, 3), 1, 1)]
+    assert wh.table("yellow_by_batch").count() == 3
+    _, steps = incremental.replay(raw, months, wh)  # into the fact that is there now
+    assert [(s.mark, s.loaded, s.skipped) for s in steps] == [(dt.datetime(2019, 2, 9), 0, 0), (dt.datetime(2019, 2, 9), 0, 1)]
+    assert wh.table("yellow_by_batch").isEmpty()
+
+
 def test_high_water_mark_is_strict(spark):
     # made-up pickups around a stored mark of 10:00
     df = spark.createDataFrame([(dt.datetime(2019, 1, 1, 9, 59),), (dt.datetime(2019, 1, 1, 10, 0),),
