@@ -54,10 +54,10 @@ def met_keys(batch: DataFrame, current: DataFrame, wh: Warehouse, name: str, key
     return wh.replace(current.select(hashed, partition_col).join(keys, "_hash", "left_semi").distinct(), f"{name}__met")
 
 
-def with_met_keys(rows: DataFrame, met: DataFrame, key: str | list[str]) -> DataFrame:
-    """The rows whose key's hash is among the ``met`` ones."""
+def with_met_keys(rows: DataFrame, met: DataFrame, key: str | list[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose key's hash is among the ``met`` ones, or with ``left_anti`` the others."""
     hashes = _sized_side(met.select("_hash"))
-    return rows.join(hashes, _key_hash(key) == F.col("_hash"), "left_semi")
+    return rows.join(hashes, _key_hash(key) == F.col("_hash"), how)
 
 
 def _key_hash(key: str | list[str]) -> Column:

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cabflow.jobs import layouts as jobs
 from cabflow.jobs import layouts_sql
-from cabflow.operators import staging
+from cabflow.operators import staging, trips
 from cabflow.operators.reports import vendors_between
 from cabflow.sinks import layouts
 from cabflow.sinks.catalog import Warehouse
@@ -61,3 +63,28 @@ def test_stream_stores_one_file_a_date(spark, sf_small):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     clean = wh.table(stream.CLEAN_TABLE)
     assert len(clean.inputFiles()) == clean.select("pickup_date").distinct().count()
+
+
+def test_stream_adds_late_trips_without_rewriting_a_date(spark, sf_small):
+    raw = RawTrips.load(spark, sf_small)
+    wh = Warehouse.fresh(spark, "stream_late")
+    targets = stream.TripStreamTargets(wh, raw.zones, raw.payments, "")
+    first = staging.union_trips(staging.stage_green(raw.green), staging.stage_yellow(raw.yellow))
+    first = first.where("fare_amount > 5 and pickup_datetime >= '2019-03-20' and pickup_datetime < '2019-04-10'")
+    earlier = F.col("dropoff_datetime") - F.expr("interval 1 minute")
+    # Made up for the test: some trips come again with an earlier dropoff, which replaces the stored ones.
+    late = first.where("day(pickup_datetime) % 3 = 0").withColumn("dropoff_datetime", earlier)
+    late = late.withColumn("fare_amount", F.lit(None).cast("decimal(18,3)"))
+    stream.merge_batch(first, targets)
+    files = set(wh.table(stream.CLEAN_TABLE).inputFiles())
+    for batch in (late, first, late):  # the last two are replays
+        stream.merge_batch(batch, targets)
+    assert files < set(wh.table(stream.CLEAN_TABLE).inputFiles())
+    clean = trips.clean_trips(first.unionByName(late), raw.payments)
+    assert_same_bag(stream.clean_table(targets), clean.toPandas())
+    mart = trips.monthly_zone_revenue(trips.fact_trips(clean, trips.dim_zones(raw.zones))).toPandas()
+    assert_same_bag(stream.mart_table(targets), mart)
+    # A new run counts its months anew, so totals that an interrupted run left wrong are mended.
+    wh.replace(wh.table(stream.TOTALS_TABLE).limit(0).localCheckpoint(), stream.TOTALS_TABLE)
+    stream.merge_batch(first, stream.TripStreamTargets(wh, raw.zones, raw.payments, ""))
+    assert_same_bag(stream.mart_table(targets), mart)
